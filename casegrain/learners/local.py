@@ -1,0 +1,295 @@
+"""Learners for one pattern's sample inside a task: L2 logistic regression, boosted trees, stacking.
+
+Each pattern model trains on a sample whose size the pattern catalog has already counted,
+so the fit runs inside the task that holds the sample (``applyInPandas``), and thousands
+of small pattern models train in parallel. Samples above the size limit train on MLlib
+instead (see ``casegrain.learners.distributed``).
+
+Settings follow the pattern-model definitions: logistic regression minimises
+``0.5 * |w|^2 + sum(log-loss)`` with an unpenalised intercept on unscaled features (Newton
+steps, exact optimum); boosted trees use log-loss, 300 rounds, rate 0.05, leaf-wise growth
+to at most 25 leaves and depth 15, at least 20 rows per leaf, up to 255 value bins per
+feature, starting from the log-odds of the base rate; the stacked model feeds 4-fold
+out-of-fold tree probabilities to the logistic regression and refits the trees on all rows.
+"""
+
+from __future__ import annotations
+
+import pickle
+from dataclasses import dataclass
+
+import numpy as np
+
+LOGISTIC_C = 1.0
+TREE_ROUNDS = 300
+TREE_RATE = 0.05
+TREE_LEAVES = 25
+TREE_DEPTH = 15
+TREE_MIN_LEAF = 20
+TREE_MIN_HESSIAN = 1e-3
+TREE_BINS = 255
+STACK_FOLDS = 4
+
+
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    return 0.5 * (1.0 + np.tanh(0.5 * z))
+
+
+# ----------------------------------------------------------------------------- logistic
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, c: float = LOGISTIC_C, tol: float = 1e-10,
+                 max_iter: int = 100) -> np.ndarray:
+    """Coefficients ``[b, w...]`` minimising ``|w|^2 / 2 + C * sum(log(1 + exp(-s (w.x + b))))``.
+
+    Newton steps with a backtracking line search; ``s`` is +1 for label 1 and -1 for 0.
+    """
+    n, d = x.shape
+    a = np.hstack([np.ones((n, 1)), x])
+    beta = np.zeros(d + 1)
+    penalty = np.ones(d + 1)
+    penalty[0] = 0.0
+    s = np.where(y > 0, 1.0, -1.0)
+
+    def objective(b):
+        margin = s * (a @ b)
+        return 0.5 * float(np.sum(penalty * b * b)) + c * float(np.sum(np.logaddexp(0.0, -margin)))
+
+    value = objective(beta)
+    for _ in range(max_iter):
+        p = _sigmoid(a @ beta)
+        grad = penalty * beta + c * (a.T @ (p - (y > 0)))
+        hess = (a * (c * p * (1 - p))[:, None]).T @ a + np.diag(penalty) + 1e-12 * np.eye(d + 1)
+        step = np.linalg.solve(hess, grad)
+        t = 1.0
+        while True:
+            candidate = beta - t * step
+            new_value = objective(candidate)
+            if new_value <= value - 1e-4 * t * float(grad @ step) or t < 1e-10:
+                break
+            t *= 0.5
+        beta, improvement, value = candidate, value - new_value, new_value
+        if np.max(np.abs(t * step)) <= tol * (1 + np.max(np.abs(beta))) or improvement <= 0:
+            break
+    return beta
+
+
+def predict_logistic(beta: np.ndarray, x: np.ndarray) -> np.ndarray:
+    return _sigmoid(beta[0] + x @ beta[1:])
+
+
+# ----------------------------------------------------------------------------- trees
+
+
+@dataclass
+class Tree:
+    feature: np.ndarray    # per internal node
+    threshold: np.ndarray  # go left when value <= threshold
+    left: np.ndarray       # child: >= 0 internal node, < 0 leaf ~index
+    right: np.ndarray
+    values: np.ndarray     # per leaf, shrinkage applied
+
+
+def _bin_edges(col: np.ndarray, max_bins: int) -> np.ndarray:
+    values = np.unique(col)
+    if len(values) <= max_bins:
+        return (values[:-1] + values[1:]) / 2.0
+    cuts = np.quantile(col, np.linspace(0, 1, max_bins + 1)[1:-1], method="inverted_cdf")
+    return np.unique(cuts)
+
+
+def _best_splits(hists: np.ndarray, totals: np.ndarray):
+    """Best (gain, feature, bin) per leaf from stacked histograms ``(leaves, 3, F, B)``.
+
+    Channels are gradient, hessian and row count; gain <= 0 means no valid split.
+    """
+    cum = np.cumsum(hists[..., :-1], axis=-1)
+    gl, hl, cl = cum[:, 0], cum[:, 1], cum[:, 2]
+    gt, ht, ct = (totals[:, k][:, None, None] for k in range(3))
+    gr, hr, cr = gt - gl, ht - hl, ct - cl
+    ok = (cl >= TREE_MIN_LEAF) & (cr >= TREE_MIN_LEAF) & \
+        (hl >= TREE_MIN_HESSIAN) & (hr >= TREE_MIN_HESSIAN)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(ok, gl * gl / hl + gr * gr / hr, -np.inf) - gt * gt / ht
+    out = []
+    width = gain.shape[-1]
+    for k in range(gain.shape[0]):
+        if width == 0 or gain.shape[1] == 0:
+            out.append((-np.inf, -1, -1))
+            continue
+        flat = int(np.argmax(gain[k]))
+        f, b = divmod(flat, width)
+        out.append((float(gain[k, f, b]), f, b))
+    return out
+
+
+def _grow_tree(flat_idx, n_feat, n_bins, edges, g, h, rows_all):
+    """One leaf-wise tree over binned rows; returns the tree and each row's leaf index."""
+    size = n_feat * n_bins
+    gh = np.stack([g, h, np.ones_like(g)], axis=1)
+
+    def hist(rows):
+        idx = flat_idx[rows].ravel()
+        w = np.repeat(gh[rows], n_feat, axis=0)
+        return np.stack([np.bincount(idx, weights=w[:, k], minlength=size) for k in range(3)]) \
+            .reshape(3, n_feat, n_bins)
+
+    leaves = []
+
+    def add_leaves(specs):
+        hists = np.stack([sp[2] for sp in specs])
+        totals = np.stack([gh[sp[0]].sum(axis=0) for sp in specs])
+        splits = _best_splits(hists, totals)
+        for (rows, depth, hst, parent, side), total, split in zip(specs, totals, splits):
+            if depth >= TREE_DEPTH:
+                split = (-np.inf, -1, -1)
+            leaves.append(dict(rows=rows, depth=depth, hists=hst, g=total[0], h=total[1],
+                               split=split, parent=parent, side=side))
+
+    add_leaves([(rows_all, 0, hist(rows_all), -1, 0)])
+    feature, threshold, left, right = [], [], [], []
+    open_leaves = [0]
+    while len(open_leaves) < TREE_LEAVES:
+        best = max(open_leaves, key=lambda i: (leaves[i]["split"][0], -i))
+        gain, f, b = leaves[best]["split"]
+        if not gain > 0:
+            break
+        leaf = leaves[best]
+        rows = leaf["rows"]
+        go_left = flat_idx[rows, f] - f * n_bins <= b
+        lrows, rrows = rows[go_left], rows[~go_left]
+        node = len(feature)
+        feature.append(f)
+        threshold.append(float(edges[f][b]))
+        left.append(0)
+        right.append(0)
+        if leaf["parent"] >= 0:
+            (left if leaf["side"] == 0 else right)[leaf["parent"]] = node
+        small_is_left = len(lrows) <= len(rrows)
+        small_h = hist(lrows if small_is_left else rrows)
+        large_h = leaf["hists"] - small_h
+        l_h, r_h = (small_h, large_h) if small_is_left else (large_h, small_h)
+        open_leaves.remove(best)
+        leaves[best]["rows"] = None
+        leaves[best]["hists"] = None
+        add_leaves([(lrows, leaf["depth"] + 1, l_h, node, 0), (rrows, leaf["depth"] + 1, r_h, node, 1)])
+        open_leaves += [len(leaves) - 2, len(leaves) - 1]
+    values = np.zeros(len(open_leaves))
+    row_leaf = np.zeros(len(g), dtype=np.int64)
+    for k, i in enumerate(open_leaves):
+        leaf = leaves[i]
+        values[k] = -leaf["g"] / leaf["h"] * TREE_RATE if leaf["h"] > 0 else 0.0
+        row_leaf[leaf["rows"]] = k
+        if leaf["parent"] >= 0:
+            (left if leaf["side"] == 0 else right)[leaf["parent"]] = -1 - k
+    tree = Tree(np.array(feature, dtype=np.int64), np.array(threshold), np.array(left, dtype=np.int64),
+                np.array(right, dtype=np.int64), values)
+    return tree, row_leaf
+
+
+def fit_boosted(x: np.ndarray, y: np.ndarray, rounds: int = TREE_ROUNDS) -> dict:
+    """Boosted trees on log-loss; returns ``{"base": log-odds, "trees": [...]}``."""
+    n, n_feat = x.shape
+    y = (y > 0).astype(float)
+    rate = min(max(y.mean(), 1e-12), 1 - 1e-12)
+    base = float(np.log(rate / (1 - rate)))
+    edges = [_bin_edges(x[:, f], TREE_BINS) for f in range(n_feat)]
+    n_bins = max(1, max(len(e) for e in edges) + 1)
+    binned = np.stack([np.searchsorted(edges[f], x[:, f], side="left") for f in range(n_feat)], axis=1) \
+        if n_feat else np.zeros((n, 0), dtype=np.int64)
+    flat_idx = binned + (np.arange(n_feat) * n_bins)[None, :]
+    padded = [np.append(e, np.inf) for e in edges]
+    score = np.full(n, base)
+    trees = []
+    rows_all = np.arange(n)
+    for _ in range(rounds):
+        p = _sigmoid(score)
+        g, h = p - y, p * (1 - p)
+        tree, row_leaf = _grow_tree(flat_idx, n_feat, n_bins, padded, g, h, rows_all)
+        if len(tree.feature) == 0:
+            break
+        trees.append(tree)
+        score += tree.values[row_leaf]
+    return {"base": base, "trees": trees}
+
+
+def tree_margin(model: dict, x: np.ndarray) -> np.ndarray:
+    out = np.full(len(x), model["base"])
+    rows = np.arange(len(x))
+    for tree in model["trees"]:
+        node = np.zeros(len(x), dtype=np.int64)
+        leaf = np.full(len(x), -1, dtype=np.int64)
+        active = rows
+        while active.size:
+            f = tree.feature[node[active]]
+            go_left = x[active, f] <= tree.threshold[node[active]]
+            child = np.where(go_left, tree.left[node[active]], tree.right[node[active]])
+            done = child < 0
+            leaf[active[done]] = -1 - child[done]
+            node[active[~done]] = child[~done]
+            active = active[~done]
+        out += tree.values[leaf]
+    return out
+
+
+def predict_boosted(model: dict, x: np.ndarray) -> np.ndarray:
+    return _sigmoid(tree_margin(model, x))
+
+
+# ----------------------------------------------------------------------------- stacking
+
+
+def stratified_local_folds(y: np.ndarray, u: np.ndarray, ids: np.ndarray,
+                           folds: int = STACK_FOLDS) -> np.ndarray:
+    """Fold per row: rank within class by (u, id), dealt round-robin."""
+    fold = np.zeros(len(y), dtype=np.int64)
+    for label in (0, 1):
+        idx = np.flatnonzero((y > 0) == bool(label))
+        order = idx[np.lexsort((ids[idx], u[idx]))]
+        fold[order] = np.arange(len(order)) % folds
+    return fold
+
+
+def fit_stacked(x: np.ndarray, y: np.ndarray, u: np.ndarray, ids: np.ndarray,
+                folds: int = STACK_FOLDS) -> dict:
+    """Out-of-fold tree probabilities feed a logistic regression; trees refit on all rows."""
+    fold = stratified_local_folds(y, u, ids, folds)
+    oof = np.zeros(len(y))
+    for k in range(folds):
+        held = fold == k
+        if held.any() and (~held).any():
+            oof[held] = predict_boosted(fit_boosted(x[~held], y[~held]), x[held])
+    meta = fit_logistic(oof[:, None], y)
+    return {"trees": fit_boosted(x, y), "meta": meta}
+
+
+def predict_stacked(model: dict, x: np.ndarray) -> np.ndarray:
+    return predict_logistic(model["meta"], predict_boosted(model["trees"], x)[:, None])
+
+
+# ----------------------------------------------------------------------------- dispatch
+
+LEARNERS = ("stacked", "boosted", "logistic")
+
+
+def fit(learner: str, x: np.ndarray, y: np.ndarray, u: np.ndarray, ids: np.ndarray) -> bytes:
+    """Fit one learner and serialise the model."""
+    if learner == "logistic":
+        model = {"kind": learner, "beta": fit_logistic(x, y)}
+    elif learner == "boosted":
+        model = {"kind": learner, "model": fit_boosted(x, y)}
+    elif learner == "stacked":
+        model = {"kind": learner, "model": fit_stacked(x, y, u, ids)}
+    else:
+        raise ValueError(f"unknown learner {learner!r}")
+    return pickle.dumps(model, protocol=pickle.HIGHEST_PROTOCOL)
+
+
+def predict(blob: bytes, x: np.ndarray) -> np.ndarray:
+    """P(target = 1) of each row under a serialised model."""
+    model = pickle.loads(blob)
+    if model["kind"] == "logistic":
+        return predict_logistic(model["beta"], x)
+    if model["kind"] == "boosted":
+        return predict_boosted(model["model"], x)
+    return predict_stacked(model["model"], x)

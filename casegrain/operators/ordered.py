@@ -1,50 +1,121 @@
-"""Order-dependent aggregates computed without a single global window.
+"""Order-dependent aggregates and exact ranks computed without one global or per-group window.
 
-A window ordered over a whole table runs in one task. Here rows are cut into contiguous
-key ranges (bounds from approximate quantiles), each range is aggregated in parallel, the
-small per-range summary is scanned in order, and the running value before each range is
-joined back to finish the ranges independently.
+A window ordered over a whole table (or over one huge group) runs in one task. Here rows
+are cut into contiguous ranges of the order value (bounds from approximate quantiles, or
+fixed slices of a uniform hash), each range is scanned in parallel, the small per-range
+summary is scanned in order, and the total before each range is joined back. The result
+is exact; only the range sizes depend on the approximation.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BLOCK = 1_000_000
+ROWS_PER_BLOCK = 200_000
+HASH_BUCKETS = 1024
+_UNIT = float(1 << 53)
 
 
-def range_blocks(df: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_BLOCK,
-                 block_col: str = "__block") -> DataFrame:
-    """Add a contiguous range number of ``order_col`` (ranges of about ``rows_per_block`` rows)."""
-    stats = df.agg(F.count(F.lit(1)).alias("n")).first()
-    blocks = max(1, math.ceil((stats["n"] or 0) / rows_per_block))
+def uniform_hash(seed: int, salt: str, *cols: str | Column) -> Column:
+    """A double in [0, 1) from a seeded 64-bit hash of the columns.
+
+    It depends only on the seed, the salt and the values, never on partitioning or order.
+    """
+    h = F.xxhash64(F.lit(f"{salt}:{seed}"), *cols)
+    return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(_UNIT)
+
+
+def _blocks_needed(df: DataFrame, group_cols: Sequence[str], rows_per_block: int) -> int:
+    if group_cols:
+        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+    else:
+        largest = df.count()
+    return max(1, math.ceil((largest or 0) / rows_per_block))
+
+
+def quantile_blocks(df: DataFrame, group_cols: Sequence[str], order_col: str,
+                    rows_per_block: int = ROWS_PER_BLOCK, block_col: str = "__block") -> DataFrame:
+    """Add a range number of ``order_col`` within each group, about ``rows_per_block`` rows each.
+
+    Equal order values always share a range, so ties never straddle two ranges.
+    """
+    blocks = _blocks_needed(df, group_cols, rows_per_block)
     if blocks == 1:
-        return df.withColumn(block_col, F.lit(0.0))
+        return df.withColumn(block_col, F.lit(0))
     probs = [i / blocks for i in range(1, blocks)]
-    bounds = df.approxQuantile(order_col, probs, 1.0 / (4 * blocks))
-    splits = [-math.inf, *sorted(set(float(b) for b in bounds)), math.inf]
-    return Bucketizer(splits=splits, inputCol=order_col, outputCol=block_col) \
-        .setHandleInvalid("keep").transform(df)
-
-
-def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                       rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Add the largest ``value_col`` over all rows with a smaller ``order_col`` (null for the first)."""
-    blocked = range_blocks(df.withColumn("__order", F.col(order_col).cast("double")),
-                           "__order", rows_per_block)
-    summary = blocked.groupBy("__block").agg(F.max(value_col).alias("__block_max"))
-    # The summary has one row per range, so this ordered window is small by construction.
-    prior = summary.withColumn(
-        "__prior_max",
-        F.max("__block_max").over(Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("__block", "__prior_max")
-    within = Window.partitionBy("__block").orderBy(order_col) \
+    accuracy = max(10_000, 4 * blocks)
+    value = F.col(order_col).cast("double")
+    if group_cols:
+        bounds = df.groupBy(*group_cols).agg(
+            F.percentile_approx(value, probs, accuracy).alias("__bounds"))
+        out = df.join(bounds, list(group_cols), "left")
+    else:
+        # A single list of ``blocks - 1`` bounds: small by construction, so it becomes a literal.
+        found = df.agg(F.percentile_approx(value, probs, accuracy)).first()[0] or []
+        out = df.withColumn("__bounds", F.array(*[F.lit(float(b)) for b in found]).cast("array<double>"))
+    block = F.size(F.filter(F.col("__bounds"), lambda b: b < value))
+    return out.withColumn(block_col, block).drop("__bounds")
+
+
+def running_totals_before(df: DataFrame, group_cols: Sequence[str], order_col: str,
+                          sums: dict[str, str] | None = None, maxes: dict[str, str] | None = None,
+                          rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Add, per row, the sum (``sums``) or max (``maxes``) over the group's rows with a smaller order value.
+
+    Output names map to input columns. Rows tying on the order value do not see each other;
+    sums over no rows are 0 and maxes null. Rows are first collapsed per distinct order value,
+    so a heavily repeated value is one row in the ordered scans.
+    """
+    sums, maxes = sums or {}, maxes or {}
+    group_cols = list(group_cols)
+    value_keys = [*group_cols, order_col]
+    per_value = df.groupBy(*value_keys).agg(
+        *[F.sum(c).alias(f"__vs_{o}") for o, c in sums.items()],
+        *[F.max(c).alias(f"__vm_{o}") for o, c in maxes.items()])
+    blocked = quantile_blocks(per_value, group_cols, order_col, rows_per_block)
+    keys = [*group_cols, "__block"]
+    summary = blocked.groupBy(*keys).agg(
+        *[F.sum(f"__vs_{o}").alias(f"__bs_{o}") for o in sums],
+        *[F.max(f"__vm_{o}").alias(f"__bm_{o}") for o in maxes])
+    # One row per (group, range): small by construction, so this ordered window is cheap.
+    prior_w = Window.partitionBy(*group_cols).orderBy("__block") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    prior = summary.select(
+        *keys,
+        *[F.coalesce(F.sum(f"__bs_{o}").over(prior_w), F.lit(0)).alias(f"__ps_{o}") for o in sums],
+        *[F.max(f"__bm_{o}").over(prior_w).alias(f"__pm_{o}") for o in maxes])
+    within_w = Window.partitionBy(*keys).orderBy(order_col) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocked.join(prior, keys, "left").select(
+        *value_keys,
+        *[(F.col(f"__ps_{o}") + F.coalesce(F.sum(f"__vs_{o}").over(within_w), F.lit(0))).alias(o)
+          for o in sums],
+        *[F.greatest(F.col(f"__pm_{o}"), F.max(f"__vm_{o}").over(within_w)).alias(o)
+          for o in maxes])
+    return df.join(totals, value_keys, "left")
+
+
+def grouped_rank(df: DataFrame, group_cols: Sequence[str], u_col: str, id_col: str,
+                 rank_col: str = "__rank", buckets: int = HASH_BUCKETS) -> DataFrame:
+    """Exact 1-based rank by ``(u_col, id_col)`` within each group, for ``u_col`` uniform in [0, 1).
+
+    Rows are sliced by ``u`` into ``buckets`` parts; the slice counts give each slice's
+    offset and a window ranks rows only inside their (group, slice).
+    """
+    group_cols = list(group_cols)
+    bucket = F.least(F.floor(F.col(u_col) * buckets), F.lit(buckets - 1)).cast("int")
+    sliced = df.withColumn("__slice", bucket)
+    keys = [*group_cols, "__slice"]
+    counts = sliced.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    offset_w = Window.partitionBy(*group_cols).orderBy("__slice") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    out = blocked.join(F.broadcast(prior), "__block", "left") \
-        .withColumn("__within_max", F.max(value_col).over(within))
-    best = F.greatest(F.col("__prior_max"), F.col("__within_max"))
-    return out.withColumn(out_col, best).drop("__block", "__order", "__prior_max", "__within_max")
+    offsets = counts.select(*keys, F.coalesce(F.sum("__n").over(offset_w), F.lit(0))
+                            .alias("__offset"))
+    inner_w = Window.partitionBy(*keys).orderBy(u_col, id_col)
+    return sliced.join(offsets, keys, "left") \
+        .withColumn(rank_col, F.col("__offset") + F.row_number().over(inner_w)) \
+        .drop("__slice", "__offset")

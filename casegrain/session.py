@@ -70,3 +70,32 @@ def output_path(spark: SparkSession, name: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path no earlier run used, for intermediate tables that cut lineage."""
     return os.path.join(checkpoint_dir(spark), "scratch", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Pandas UDFs run in worker processes; where the package is not installed on every node,
+    it is zipped into the shared checkpoint folder and added with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_dir(spark), "pyfiles", app)
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "casegrain.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
