@@ -38,12 +38,12 @@ def _blocks_needed(df: DataFrame, group_cols: Sequence[str], rows_per_block: int
 
 
 def quantile_blocks(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                    rows_per_block: int = ROWS_PER_BLOCK, block_col: str = "__block") -> DataFrame:
+                    rows_per_block: int | None = None, block_col: str = "__block") -> DataFrame:
     """Add a range number of ``order_col`` within each group, about ``rows_per_block`` rows each.
 
     Equal order values always share a range, so ties never straddle two ranges.
     """
-    blocks = _blocks_needed(df, group_cols, rows_per_block)
+    blocks = _blocks_needed(df, group_cols, rows_per_block or ROWS_PER_BLOCK)
     if blocks == 1:
         return df.withColumn(block_col, F.lit(0))
     probs = [i / blocks for i in range(1, blocks)]
@@ -63,7 +63,7 @@ def quantile_blocks(df: DataFrame, group_cols: Sequence[str], order_col: str,
 
 def running_totals_before(df: DataFrame, group_cols: Sequence[str], order_col: str,
                           sums: dict[str, str] | None = None, maxes: dict[str, str] | None = None,
-                          rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+                          rows_per_block: int | None = None) -> DataFrame:
     """Add, per row, the sum (``sums``) or max (``maxes``) over the group's rows with a smaller order value.
 
     Output names map to input columns. Rows tying on the order value do not see each other;
