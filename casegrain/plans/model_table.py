@@ -75,7 +75,12 @@ FEATURES: list[str] = [WEEK, *SATELLITE_FEATURES]
 
 def typed_satellite(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A satellite read with NaN as null and typed by the column-name suffix rule."""
-    return cast_by_suffix(read_table(spark, tables_dir, name), exclude=(KEY,))
+    return type_satellite(read_table(spark, tables_dir, name))
+
+
+def type_satellite(df: DataFrame) -> DataFrame:
+    """Suffix typing of a satellite already read (NaN as null)."""
+    return cast_by_suffix(df, exclude=(KEY,))
 
 
 def reduce_satellite(df: DataFrame, part: SatelliteFeatures) -> DataFrame:
@@ -93,16 +98,19 @@ def reduce_satellite(df: DataFrame, part: SatelliteFeatures) -> DataFrame:
     raise ValueError(f"unknown reducer {part.reducer!r}")
 
 
+def prepare_base(base: DataFrame) -> DataFrame:
+    """The week wrapped into a 52-week cycle; date and month dropped."""
+    return base.select(KEY, wrap_period(WEEK).alias(WEEK), LABEL)
+
+
 def prepared_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The case base with the week wrapped into a 52-week cycle, date and month dropped."""
-    base = read_table(spark, tables_dir, "case_base")
-    return base.select(KEY, wrap_period(WEEK).alias(WEEK), LABEL)
+    return prepare_base(read_table(spark, tables_dir, "case_base"))
 
 
-def assemble(spark: SparkSession, tables_dir: str, split: str = "train",
-             spec: tuple[SatelliteFeatures, ...] = MODEL_SPEC) -> DataFrame:
-    """The lazy feature table of one split: ``train`` (label present) or ``score`` (no label)."""
-    base = prepared_base(spark, tables_dir)
+def assemble_frames(base: DataFrame, satellites: Mapping[str, DataFrame], split: str = "train",
+                    spec: tuple[SatelliteFeatures, ...] = MODEL_SPEC) -> DataFrame:
+    """The feature table of one split from a prepared base and typed satellite frames."""
     if split == "train":
         base = base.filter(F.col(LABEL).isNotNull())
         head = [KEY, WEEK, LABEL]
@@ -111,12 +119,18 @@ def assemble(spark: SparkSession, tables_dir: str, split: str = "train",
         head = [KEY, WEEK]
     else:
         raise ValueError("split is 'train' or 'score'")
-    reduced = [reduce_satellite(typed_satellite(spark, tables_dir, part.table), part)
-               for part in spec]
+    reduced = [reduce_satellite(satellites[part.table], part) for part in spec]
     outputs = [c for part in spec for c in part.outputs]
     return star_join(base, reduced).select(*head, *outputs)
 
 
+def assemble(spark: SparkSession, tables_dir: str, split: str = "train",
+             spec: tuple[SatelliteFeatures, ...] = MODEL_SPEC) -> DataFrame:
+    """The lazy feature table of one split: ``train`` (label present) or ``score`` (no label)."""
+    satellites = {part.table: typed_satellite(spark, tables_dir, part.table) for part in spec}
+    return assemble_frames(prepared_base(spark, tables_dir), satellites, split, spec)
+
+
 def write_sorted(df: DataFrame, path: str, key: str = KEY) -> DataFrame:
     """Write a table range-partitioned and sorted by its key, and read it back."""
     df.orderBy(key).write.mode("overwrite").parquet(path)
@@ -138,3 +152,6 @@ def assemble_scoring_model_table(spark: SparkSession, tables_dir: str) -> DataFr
 def prepare_case_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every case with its wrapped week and label (null for scoring cases)."""
     return prepared_base(spark, tables_dir)
+
+
+MODEL_TABLES = ("case_base", *[part.table for part in MODEL_SPEC])
