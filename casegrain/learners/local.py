@@ -101,25 +101,29 @@ def _bin_edges(col: np.ndarray, max_bins: int) -> np.ndarray:
 def _best_splits(hists: np.ndarray, totals: np.ndarray):
     """Best (gain, feature, bin) per leaf from stacked histograms ``(leaves, 3, F, B)``.
 
-    Channels are gradient, hessian and row count; gain <= 0 means no valid split.
+    Channels are gradient, hessian and row count; gain <= 0 means no valid split. Gains are
+    computed only where both sides keep the minimum leaf size, which for small leaves is a
+    narrow band of bins.
     """
     cum = np.cumsum(hists[..., :-1], axis=-1)
-    gl, hl, cl = cum[:, 0], cum[:, 1], cum[:, 2]
-    gt, ht, ct = (totals[:, k][:, None, None] for k in range(3))
-    gr, hr, cr = gt - gl, ht - hl, ct - cl
-    ok = (cl >= TREE_MIN_LEAF) & (cr >= TREE_MIN_LEAF) & \
-        (hl >= TREE_MIN_HESSIAN) & (hr >= TREE_MIN_HESSIAN)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.where(ok, gl * gl / hl + gr * gr / hr, -np.inf) - gt * gt / ht
+    width = cum.shape[-1]
     out = []
-    width = gain.shape[-1]
-    for k in range(gain.shape[0]):
-        if width == 0 or gain.shape[1] == 0:
+    for k in range(cum.shape[0]):
+        gt, ht, ct = totals[k]
+        counts = cum[k, 2].ravel()
+        idx = np.flatnonzero((counts >= TREE_MIN_LEAF) & (counts <= ct - TREE_MIN_LEAF))
+        if idx.size == 0 or width == 0:
             out.append((-np.inf, -1, -1))
             continue
-        flat = int(np.argmax(gain[k]))
-        f, b = divmod(flat, width)
-        out.append((float(gain[k, f, b]), f, b))
+        gl = cum[k, 0].ravel()[idx]
+        hl = cum[k, 1].ravel()[idx]
+        gr, hr = gt - gl, ht - hl
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = np.where((hl >= TREE_MIN_HESSIAN) & (hr >= TREE_MIN_HESSIAN),
+                            gl * gl / hl + gr * gr / hr, -np.inf) - gt * gt / ht
+        best = int(np.argmax(gain))
+        f, b = divmod(int(idx[best]), width)
+        out.append((float(gain[best]), f, b))
     return out
 
 
@@ -136,13 +140,20 @@ def _grow_tree(flat_idx, n_feat, n_bins, edges, g, h, rows_all):
 
     leaves = []
 
+    none = (-np.inf, -1, -1)
+
     def add_leaves(specs):
-        hists = np.stack([sp[2] for sp in specs])
-        totals = np.stack([gh[sp[0]].sum(axis=0) for sp in specs])
-        splits = _best_splits(hists, totals)
+        totals = [gh[sp[0]].sum(axis=0) for sp in specs]
+        # A leaf can split only below the depth limit and with two minimum leaves of rows.
+        live = [k for k, sp in enumerate(specs)
+                if sp[1] < TREE_DEPTH and len(sp[0]) >= 2 * TREE_MIN_LEAF]
+        splits = [none] * len(specs)
+        if live:
+            found = _best_splits(np.stack([specs[k][2] for k in live]),
+                                 np.stack([totals[k] for k in live]))
+            for k, split in zip(live, found):
+                splits[k] = split
         for (rows, depth, hst, parent, side), total, split in zip(specs, totals, splits):
-            if depth >= TREE_DEPTH:
-                split = (-np.inf, -1, -1)
             leaves.append(dict(rows=rows, depth=depth, hists=hst, g=total[0], h=total[1],
                                split=split, parent=parent, side=side))
 
@@ -274,15 +285,24 @@ LEARNERS = ("stacked", "boosted", "logistic")
 
 def fit(learner: str, x: np.ndarray, y: np.ndarray, u: np.ndarray, ids: np.ndarray) -> bytes:
     """Fit one learner and serialise the model."""
-    if learner == "logistic":
-        model = {"kind": learner, "beta": fit_logistic(x, y)}
-    elif learner == "boosted":
-        model = {"kind": learner, "model": fit_boosted(x, y)}
-    elif learner == "stacked":
-        model = {"kind": learner, "model": fit_stacked(x, y, u, ids)}
-    else:
-        raise ValueError(f"unknown learner {learner!r}")
-    return pickle.dumps(model, protocol=pickle.HIGHEST_PROTOCOL)
+    return fit_many((learner,), x, y, u, ids)[0]
+
+
+def fit_many(learners: tuple[str, ...], x: np.ndarray, y: np.ndarray, u: np.ndarray,
+             ids: np.ndarray) -> list[bytes]:
+    """Fit several learners on one sample; the stack's full refit doubles as the boosted model."""
+    models: dict[str, dict] = {}
+    if "stacked" in learners:
+        models["stacked"] = {"kind": "stacked", "model": fit_stacked(x, y, u, ids)}
+    if "boosted" in learners:
+        trees = models["stacked"]["model"]["trees"] if "stacked" in models else fit_boosted(x, y)
+        models["boosted"] = {"kind": "boosted", "model": trees}
+    if "logistic" in learners:
+        models["logistic"] = {"kind": "logistic", "beta": fit_logistic(x, y)}
+    unknown = set(learners) - set(models)
+    if unknown:
+        raise ValueError(f"unknown learners {sorted(unknown)}")
+    return [pickle.dumps(models[name], protocol=pickle.HIGHEST_PROTOCOL) for name in learners]
 
 
 def predict(blob: bytes, x: np.ndarray) -> np.ndarray:

@@ -41,6 +41,8 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
 
     Above the limit a shuffle join is used and AQE splits skewed partitions.
     """
+    # Persisted, so counting it does not compute it a second time for the join.
+    small = small.persist()
     if small.count() <= limit_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
