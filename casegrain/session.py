@@ -79,8 +79,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Pandas UDFs run in worker processes; where the package is not installed on every node,
-    it is zipped into the shared checkpoint folder and added with ``addPyFile``.
+    it is zipped in memory, written to the shared checkpoint folder through the Hadoop file
+    system (so any scheme works), and added with ``addPyFile``.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -88,14 +90,19 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_dir(spark), "pyfiles", app)
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "casegrain.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(root)))
-    sc.addPyFile(archive)
+    target = os.path.join(checkpoint_dir(spark), "pyfiles", app, "casegrain.zip")
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    out.write(bytearray(buffer.getvalue()))
+    out.close()
+    sc.addPyFile(str(fs.makeQualified(hpath).toString()))
     _SHIPPED.add(app)

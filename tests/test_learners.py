@@ -88,3 +88,31 @@ def test_screening_laws(spark, source):
     week = [r for r in ranking if r.feature == "WEEK_NUM"][0]
     assert week.ratio == pytest.approx(1.0)
     assert sorted(r.rank for r in ranking) == list(range(1, len(ranking) + 1))
+
+
+def test_oversize_patterns_train_on_mllib_with_the_same_optimum(spark):
+    from casegrain.plans import scoring
+    from casegrain.plans.patterns import catalog, draw_samples
+
+    folder = tables_dir("sf0.001")
+    train = model_rows(spark, folder, "train")
+    score = model_rows(spark, folder, "score")
+    fitted = catalog(train, score).filter("status = 'fit'").select(
+        "pattern_mask", F.col("pattern_mask").alias("model_key"))
+    samples = draw_samples(train, fitted, group_cols=("model_key", "pattern_mask"))
+    to_score = score.select("case_id", F.col("mask").alias("pattern_mask"),
+                            F.col("mask").alias("model_key"), *scoring.FEATURES) \
+        .join(fitted.select("model_key"), "model_key", "left_semi")
+    in_task = {r.case_id: r.score for r in
+               scoring.fit_and_score(train, samples, to_score, ("logistic",)).collect()}
+    largest = scoring.sample_cells(samples).agg(F.max("cells")).first()[0]
+    old = scoring.LOCAL_FIT_CELLS
+    try:
+        scoring.LOCAL_FIT_CELLS = largest - 1
+        mixed = {r.case_id: r.score for r in
+                 scoring.fit_and_score(train, samples, to_score, ("logistic",)).collect()}
+    finally:
+        scoring.LOCAL_FIT_CELLS = old
+    assert mixed.keys() == in_task.keys()
+    for case, value in in_task.items():
+        assert mixed[case] == pytest.approx(value, abs=1e-4)
