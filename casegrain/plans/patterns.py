@@ -24,6 +24,9 @@ MIN_CLASS_ROWS = 4
 NEGATIVES_PER_POSITIVE = 7
 FOLDS = 4
 BROADCAST_ROWS = 1_000_000
+# Spare negatives kept under a sample's hash threshold: a quarter of the draw plus 64.
+SPARE_FRACTION = 1.25
+SPARE_ROWS = 64
 
 
 def with_mask(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
@@ -98,43 +101,60 @@ def pattern_model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def draw_samples(train: DataFrame, fitted: DataFrame, seed: int = SEED,
                  group_cols: tuple[str, ...] = ("pattern_mask",),
-                 member_filter=None) -> DataFrame:
+                 member_filter=None, class_counts: tuple[str, str] | None = None) -> DataFrame:
     """Rows of each fitted model's sample: all covering positives and the drawn negatives.
 
     ``fitted`` has one row per model: ``pattern_mask``, the other ``group_cols`` and any
     columns ``member_filter`` needs (for example the case a model must not train on, or
     the fold it must leave out). Negatives are the ``min(negatives, 7 * positives)``
     covering negatives with the smallest seeded hash of ``case_id``, so the draw depends
-    only on the seed and the data. A first pass keeps only negatives below a per-model
-    hash threshold sized for the draw; models it leaves short are redrawn from all their
-    covering negatives, so the result is always exact.
+    only on the seed and the data.
+
+    When ``class_counts`` names ``fitted``'s columns of covering positives and negatives
+    (already known from the mask histogram), each model's hash threshold is set before any
+    row is expanded, so only positives and negatives under the threshold are paired with
+    their models: the work follows the sample size, not the covering-set size. Models the
+    threshold leaves short are redrawn from all their covering negatives, so the result is
+    always exact.
     """
     group_cols = list(group_cols)
     masks = train.select("mask").distinct()
-    pairs = covering_pairs(fitted, masks, len(FEATURES)).checkpoint(eager=True)
     rows = train.select(KEY, LABEL, "mask", *[c for c in ("fold",) if c in train.columns],
                         uniform_hash(seed, "sample", KEY).alias("__u"))
-    members = join_small(rows, pairs, "mask")
-    if member_filter is not None:
-        members = members.filter(member_filter)
-    members = members.select(*group_cols, KEY, LABEL, "__u").checkpoint(eager=True)
-    counts = members.groupBy(*group_cols).agg(
-        F.count_if(F.col(LABEL) == 1).alias("__pos"), F.count_if(F.col(LABEL) == 0).alias("__neg"))
+
+    def expand(pairs: DataFrame) -> DataFrame:
+        members = join_small(rows, pairs, "mask")
+        return members.filter(member_filter) if member_filter is not None else members
+
+    if class_counts is None:
+        pairs = covering_pairs(fitted, masks, len(FEATURES)).checkpoint(eager=True)
+        members = expand(pairs).select(*group_cols, KEY, LABEL, "__u").checkpoint(eager=True)
+        counts = members.groupBy(*group_cols).agg(
+            F.count_if(F.col(LABEL) == 1).alias("__pos"),
+            F.count_if(F.col(LABEL) == 0).alias("__neg"))
+        fitted_keys = fitted
+    else:
+        positives_col, negatives_col = class_counts
+        counts = fitted.select(*group_cols, F.col(positives_col).alias("__pos"),
+                               F.col(negatives_col).alias("__neg"))
+        fitted_keys = fitted.drop(positives_col, negatives_col)
     want = counts.withColumn("__k", sample_size("__pos", "__neg"))
-    # Expect 25% + 64 spare rows under the threshold; an unlucky model is redrawn in full.
-    threshold = F.least(F.lit(1.0), (F.col("__k") * 1.25 + 64) / F.col("__neg"))
-    want = want.withColumn("__thr", threshold).select(*group_cols, "__k", "__thr") \
+    # Spare rows under the threshold make a short draw rare; a short model is redrawn in full.
+    threshold = F.least(F.lit(1.0), (F.col("__k") * SPARE_FRACTION + SPARE_ROWS) / F.col("__neg"))
+    want = want.withColumn("__thr", threshold).select(*group_cols, "__k", "__thr")
+    keyed = covering_pairs(fitted_keys.join(want, group_cols), masks, len(FEATURES)) \
         .checkpoint(eager=True)
-    negatives = join_small(members.filter(F.col(LABEL) == 0), want, group_cols)
-    first = negatives.filter(F.col("__u") < F.col("__thr"))
+    candidates = expand(keyed).filter((F.col(LABEL) == 1) | (F.col("__u") < F.col("__thr"))) \
+        .select(*group_cols, KEY, LABEL, "__u", "__k").checkpoint(eager=True)
+    positives = candidates.filter(F.col(LABEL) == 1).select(*group_cols, KEY, LABEL)
+    first = candidates.filter(F.col(LABEL) == 0)
     short = first.groupBy(*group_cols, "__k").agg(F.count(F.lit(1)).alias("__got")) \
         .filter(F.col("__got") < F.col("__k")).select(*group_cols)
-    full = want.filter(F.col("__thr") >= 1.0).select(*group_cols).unionByName(short).distinct()
-    candidates = first.join(full, group_cols, "left_anti") \
-        .unionByName(negatives.join(full, group_cols, "left_semi"))
-    ranked = grouped_rank(candidates, group_cols, "__u", KEY)
+    redrawn = expand(keyed.join(short, group_cols, "left_semi")).filter(F.col(LABEL) == 0) \
+        .select(*group_cols, KEY, LABEL, "__u", "__k")
+    negatives = first.join(short, group_cols, "left_anti").unionByName(redrawn)
+    ranked = grouped_rank(negatives, group_cols, "__u", KEY)
     chosen = ranked.filter(F.col("__rank") <= F.col("__k")).select(*group_cols, KEY, LABEL)
-    positives = members.filter(F.col(LABEL) == 1).select(*group_cols, KEY, LABEL)
     return positives.unionByName(chosen)
 
 
@@ -142,8 +162,10 @@ def downsample_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fitted scoring pattern's training sample: (pattern, case_id, target)."""
     train = model_rows(spark, tables_dir, "train")
     score = model_rows(spark, tables_dir, "score")
-    fitted = catalog(train, score).filter(F.col("status") == "fit").select("pattern_mask")
-    return _named(draw_samples(train, fitted)).select("pattern", KEY, F.col(LABEL).cast("long"))
+    fitted = catalog(train, score).filter(F.col("status") == "fit").select(
+        "pattern_mask", "covering_positives", "covering_negatives")
+    sample = draw_samples(train, fitted, class_counts=("covering_positives", "covering_negatives"))
+    return _named(sample).select("pattern", KEY, F.col(LABEL).cast("long"))
 
 
 def assign_folds(rows: DataFrame, seed: int = SEED, folds: int = FOLDS,

@@ -108,3 +108,23 @@ def test_quantile_ranks(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks, (r.feature, got)
             assert min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_known_counts_and_redraws_give_the_same_sample(spark, sf001):
+    train = patterns.model_rows(spark, sf001)
+    score = patterns.model_rows(spark, sf001, "score")
+    fitted = patterns.catalog(train, score).filter("status = 'fit'").select(
+        "pattern_mask", "covering_positives", "covering_negatives")
+    counted = patterns.draw_samples(train, fitted.select("pattern_mask"))
+    known = patterns.draw_samples(train, fitted,
+                                  class_counts=("covering_positives", "covering_negatives"))
+    old = patterns.SPARE_FRACTION, patterns.SPARE_ROWS
+    try:
+        # A threshold far too low leaves every model short, so all are redrawn in full.
+        patterns.SPARE_FRACTION, patterns.SPARE_ROWS = 0.3, 0
+        redrawn = patterns.draw_samples(train, fitted,
+                                        class_counts=("covering_positives", "covering_negatives"))
+        rows = lambda df: sorted((r.pattern_mask, r.case_id, r.target) for r in df.collect())
+        assert rows(counted) == rows(known) == rows(redrawn)
+    finally:
+        patterns.SPARE_FRACTION, patterns.SPARE_ROWS = old
