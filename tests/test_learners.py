@@ -116,3 +116,16 @@ def test_oversize_patterns_train_on_mllib_with_the_same_optimum(spark):
     assert mixed.keys() == in_task.keys()
     for case, value in in_task.items():
         assert mixed[case] == pytest.approx(value, abs=1e-4)
+
+
+def test_self_evaluation_is_fitted_once_per_session(spark):
+    from casegrain.plans import scoring
+
+    folder = tables_dir("sf0.001")
+    before = len(scoring._SELF_EVALUATIONS)
+    _, boosted, _ = scoring.self_evaluation(spark, folder, ("boosted",))
+    _, logistic, _ = scoring.self_evaluation(spark, folder, ("logistic",))
+    _, both, _ = scoring.self_evaluation(spark, folder, ("stacked", "boosted"))
+    assert len(scoring._SELF_EVALUATIONS) == before + 1
+    assert {r.learner for r in both.select("learner").distinct().collect()} == {"stacked", "boosted"}
+    assert boosted.count() == logistic.count() == model_rows(spark, folder).count()
