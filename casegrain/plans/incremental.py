@@ -3,22 +3,24 @@
 Layout under the store's root (a shared folder):
 
 - ``history/<table>/batch=<id>``: the raw rows each batch delivered, kept as delivered;
-- ``features/v=<id>``: the whole feature table after batch ``id``;
-- ``commits/<id>.json``: written last, so a batch counts only once its version is complete.
+- ``features/``: the feature table, stored in hash buckets of ``case_id``; batch ``id``
+  writes ``features/v=<id>/`` for the buckets it touches and commits a manifest in
+  ``features/commits/<id>.json`` (written last, so a batch counts only once its version is
+  complete) that names where every bucket's current rows live.
 
 Applying a batch writes its rows to history, finds the cases it touches, takes for those
 cases the latest delivered row of every key (case_id plus ordinals; a later batch replaces
-an earlier row with the same key), recomputes only their features, and merges them into the
-previous version by ``case_id`` (anti join plus union). A committed batch is skipped, so
-applying it twice changes nothing; a run stopped before its commit leaves an unreferenced
-version that the retry overwrites, so a restart gives the same table. History reads are
-restricted to the touched cases by a semi join before the latest-row window, and each
-version is a plain Parquet rewrite that downstream jobs read without a table format.
+an earlier row with the same key), recomputes only their features, and replaces those cases'
+rows in the buckets they hash to. A committed batch is skipped, so applying it twice changes
+nothing; a run stopped before its commit leaves an unreferenced version that the retry
+overwrites, so a restart gives the same table. History reads are restricted to the touched
+cases by a semi join before the latest-row window, and a batch rewrites only the touched
+buckets, so its cost follows the batch, not the table; every version is plain Parquet that
+downstream jobs read without a table format.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,50 +28,25 @@ from pyspark.sql import functions as F
 
 from casegrain.plans.model_table import (MODEL_SPEC, MODEL_TABLES, assemble_frames, prepare_base,
                                          type_satellite)
+from casegrain.sources.bucketed import BucketedTable
 from casegrain.sources.tables import KEY, TABLES, nan_as_null
 
 
 class FeatureStore:
     """A batch-upserted model table under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root
-
-    # ------------------------------------------------------------------ commit log
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+        self.features = BucketedTable(spark, os.path.join(root, "features"), [KEY], buckets)
 
     def committed(self) -> list[int]:
         """Batch ids whose versions are complete, in order."""
-        fs, jvm = self._fs()
-        folder = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "commits"))
-        if not fs.exists(folder):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(folder)]
-        return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json"))
-
-    def _commit(self, batch_id: int, info: dict) -> None:
-        fs, jvm = self._fs()
-        target = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "commits", f"{batch_id}.json"))
-        temp = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "commits", f".{batch_id}.tmp"))
-        out = fs.create(temp, True)
-        out.write(bytearray(json.dumps(info).encode()))
-        out.close()
-        fs.rename(temp, target)
-
-    # ------------------------------------------------------------------ reads
-
-    def version_path(self, batch_id: int) -> str:
-        return os.path.join(self.root, "features", f"v={batch_id}")
+        return self.features.versions()
 
     def table(self) -> DataFrame | None:
         """The feature table after the last committed batch (None before any batch)."""
-        done = self.committed()
-        return self.spark.read.parquet(self.version_path(done[-1])) if done else None
+        return self.features.read()
 
     def _history(self, table: str) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.root, "history", table))
@@ -96,13 +73,7 @@ class FeatureStore:
         fresh = assemble_frames(prepare_base(current["case_base"]),
                                 {t: type_satellite(current[t]) for t in MODEL_TABLES[1:]},
                                 "train", MODEL_SPEC)
-        if previous:
-            old = self.spark.read.parquet(self.version_path(previous[-1]))
-            merged = old.join(touched, KEY, "left_anti").unionByName(fresh)
-        else:
-            merged = fresh
-        merged.write.mode("overwrite").parquet(self.version_path(batch_id))
-        self._commit(batch_id, {"batch": batch_id, "previous": previous[-1] if previous else None})
+        self.features.upsert(batch_id, fresh, touched)
         return self.table()
 
     def _latest_rows(self, table: str, touched: DataFrame, allowed: set[int]) -> DataFrame:
