@@ -129,3 +129,23 @@ def test_self_evaluation_is_fitted_once_per_session(spark):
     assert len(scoring._SELF_EVALUATIONS) == before + 1
     assert {r.learner for r in both.select("learner").distinct().collect()} == {"stacked", "boosted"}
     assert boosted.count() == logistic.count() == model_rows(spark, folder).count()
+
+
+def test_out_of_fold_scores_match_a_direct_fit_per_fold(spark):
+    from casegrain.plans import complete_rows as cr
+    from casegrain.plans.patterns import assign_folds
+
+    folder = tables_dir("sf0.01")
+    got = {r.case_id: (r.fold, r.score) for r in
+           cr.boosted_out_of_fold_scores(spark, folder).collect()}
+    rows = assign_folds(cr.complete_rows(spark, folder)).toPandas().sort_values("case_id")
+    assert len(got) == len(rows) == rows["case_id"].nunique()
+    x = rows[cr.COMPLETE_FEATURES].to_numpy(dtype=np.float32).astype(float)
+    y = rows["target"].to_numpy(dtype=float)
+    for fold in range(4):
+        held = rows["fold"].to_numpy() == fold
+        model = local.fit_boosted(x[~held], y[~held])
+        expected = local.predict_boosted(model, x[held])
+        for case, score in zip(rows["case_id"].to_numpy()[held], expected):
+            assert got[case][0] == fold
+            assert got[case][1] == pytest.approx(score, abs=1e-12)
