@@ -2,9 +2,10 @@
 
 Layout under ``root`` (a folder every executor shares):
 
-- ``v=<version>/bucket=<b>/``: the rows of bucket ``b`` as of ``version``;
+- ``v=<version>/__bucket=<b>/``: the rows of bucket ``b`` as of ``version``;
 - ``commits/<version>.json``: written last; its manifest names, for every bucket, the
-  version folder that holds the bucket's current rows, plus the table schema.
+  version folder that holds the bucket's current rows, plus the bucket count (fixed by the
+  first commit) and the table schema.
 
 An upsert reads only the buckets its keys hash to, drops their replaced keys, adds the new
 rows and writes those buckets under the new version; untouched buckets stay where they are
@@ -33,10 +34,16 @@ class BucketedTable:
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int | None = None):
         self.spark, self.root, self.keys = spark, root, list(keys)
-        self.buckets = buckets or int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        # The first commit fixes the bucket count; later runs hash with the stored count, so
+        # a changed setting cannot split one key over two buckets.
+        done = self.versions()
+        if done:
+            self.buckets = int(self._manifest(done[-1])["bucket_count"])
+        else:
+            self.buckets = buckets or int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
 
     def bucket(self) -> F.Column:
         """The bucket of a row: a seeded hash of its key, modulo the bucket count."""
@@ -127,5 +134,5 @@ class BucketedTable:
         for b in touched:
             located.pop(b, None)
         located.update({b: version for b in written})
-        self._commit(version, {"version": version, "buckets": located,
-                               "schema": rows.schema.json()})
+        self._commit(version, {"version": version, "bucket_count": self.buckets,
+                               "buckets": located, "schema": rows.schema.json()})

@@ -70,3 +70,15 @@ def test_replaced_keys_without_new_rows_are_dropped(spark):
     table.upsert(2, spark.createDataFrame([], SCHEMA), keys)
     assert table.read().count() == 0
     assert table.read().columns == ["case_id", "week", "amount"]
+
+
+def test_bucket_count_is_fixed_by_the_first_commit(spark):
+    root = scratch_path(spark, "bucketed-count")
+    BucketedTable(spark, root, ["case_id"], buckets=3).upsert(
+        1, spark.createDataFrame([(i, 1, float(i)) for i in range(20)], SCHEMA))
+    reopened = BucketedTable(spark, root, ["case_id"], buckets=5)
+    assert reopened.buckets == 3
+    reopened.upsert(2, spark.createDataFrame([(i, 2, -float(i)) for i in range(10, 30)], SCHEMA))
+    got = _rows(reopened.read())
+    assert len(got) == 30
+    assert all(got[i][1] == (1 if i < 10 else 2) for i in range(30))
