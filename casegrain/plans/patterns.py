@@ -10,6 +10,8 @@ gathered into one task.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,36 @@ def with_mask(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     return df.withColumn("mask", pattern_mask(features))
 
 
+def input_fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
+    """Size and modification time of every input table, read through the Hadoop file system."""
+    from casegrain.plans.model_table import MODEL_TABLES
+    from casegrain.sources.tables import table_path
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in MODEL_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = path.getFileSystem(conf)
+        status = fs.getContentSummary(path)
+        out.append((name, int(status.getLength()), int(fs.getFileStatus(path).getModificationTime())))
+    return tuple(out)
+
+
+_MODEL_ROWS: dict[tuple, DataFrame] = {}
+
+
 def model_rows(spark: SparkSession, tables_dir: str, split: str = "train") -> DataFrame:
-    """Model-table rows of one split with their pattern mask, materialised to cut lineage."""
-    return with_mask(assemble(spark, tables_dir, split)).checkpoint(eager=True)
+    """Model-table rows of one split with their pattern mask, materialised to cut lineage.
+
+    The checkpointed rows are assembled once per session, input and split; later jobs of the
+    same session reuse them while the input tables are unchanged.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), split,
+           input_fingerprint(spark, tables_dir))
+    if key not in _MODEL_ROWS:
+        _MODEL_ROWS[key] = with_mask(assemble(spark, tables_dir, split)).checkpoint(eager=True)
+    return _MODEL_ROWS[key]
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
