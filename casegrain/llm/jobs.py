@@ -7,12 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegrain.llm import bpe, exact_duplicates, mixture, near_duplicates
+from casegrain.llm import (bpe, exact_duplicates, host_reputation, license_scan, line_quality, main_text, metric_tree,
+                           mixture, near_duplicates, personal_data)
 from casegrain.llm.text import settle, word_count
 
 #: Words in a shingle and differing bits that still link two fingerprints.
 SIMHASH = {"shingle": 4, "radius": 4}
 
+#: File in the folder ``TOKENIZER_DIR`` that defines the lower-casing word tokenizer.
+TOKENIZER = "word_bpe_49k.json"
+#: From this quality score on, a document counts as good.
+GOOD = 0.3
+#: Hosts and starts of paths with a fixed verdict.
+URL_RULES = (
+    ("net/", "block"),
+    ("example.net/en/", "allow"),
+    ("example.com/de/", "block"),
+    ("org/fr/", "allow"),
+)
+
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
@@ -44,9 +57,73 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables: str, tokenizer_file: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to.
 
-    ``tokenizer_file`` defaults to the lower-casing word tokenizer in the folder ``TOKENIZER_DIR``.
+    ``tokenizer_file`` defaults to ``TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     coded = bpe.encode_decode(_table(spark, tables, "documents").select("doc_id", "text"), path)
     return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """How much personal data of each kind a document holds, and where."""
+    found, new = personal_data.find_personal_data(_table(spark, tables, "documents").select("doc_id", "text"))
+    kinds = list(personal_data.PATTERNS)
+    names = F.array(*map(F.lit, kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(names, s["place"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    base, spans = F.col(new["base"]), F.col(new["spans"])
+    count = lambda place: F.size(F.filter(base, lambda s: s["place"] == place)).cast("long")
+    counts = [count(place).alias(f"n_{kind}") for place, kind in enumerate(kinds)]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's quality score, and whether the model could have seen its label."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    scored, score = line_quality.score(docs, line_quality.train(docs, _table(spark, tables, "labels")))
+    return scored.select("doc_id", line_quality.held_out(F.col("doc_id")).alias("held_out"), F.col(score).alias("score"),
+                         (F.col(score) >= GOOD).cast("int").alias("predicted"))
+
+
+def labelled_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """``host`` and ``bad`` of the pages whose article is a labelled document's text.
+
+    Article and document are matched on their letters and digits, so markup and references don't count.
+    A page is bad if its text is toxic or of low quality.
+    """
+    letters = lambda text: F.sha2(F.regexp_replace(text, r"[^\p{L}\p{N}]+", ""), 256)
+    labels = (_table(spark, tables, "labels").groupBy("doc_id")
+              .agg(((F.max("toxic") == 1) | (F.min("quality") == 0)).alias("bad")))
+    texts = (_table(spark, tables, "documents").where("text <> ''").select("doc_id", letters(F.col("text")).alias("letters"))
+             .join(labels, "doc_id").groupBy("letters").agg(F.max("bad").alias("bad")))
+    article = F.regexp_extract("html", r"(?s)</h1>(.*?)</article>", 1)
+    pages = _table(spark, tables, "pages").where(article != "").select(
+        host_reputation.split_url(F.col("url"))[0].alias("host"), letters(F.regexp_replace(article, r"<[^>]*>|&#?\w+;", " ")).alias("letters"))
+    return settle(pages, "page-texts").join(settle(texts, "labelled-texts"), "letters").select("host", "bad")
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and by which rule."""
+    pages = _table(spark, tables, "pages").select("page_id", "url")
+    judged, new = host_reputation.judge_urls(pages, labelled_pages(spark, tables), URL_RULES)
+    return judged.select("page_id", *(F.col(v).alias(k) for k, v in new.items()))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten rows most like every hundredth vector, by inner product of scaled components."""
+    vectors = _table(spark, tables, "embeddings").select(F.col("vec_id").alias("id"), metric_tree.scaled(F.col("embedding")).alias("vector"))
+    found = metric_tree.top_inner_products(vectors, F.col("id") % 100 == 0, 10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each page's article as plain text."""
+    texts, name = main_text.extract_main_text(_table(spark, tables, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", F.col(name).alias("text"), F.char_length(name).cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """The licenses that each document names."""
+    found, new = license_scan.scan_licenses(_table(spark, tables, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *(F.col(v).alias(k) for k, v in new.items()))
