@@ -51,7 +51,9 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     column = {k: F.col(v) for k, v in new.items()}
     return placed.select("doc_id", column["size"].alias("size"), column["source_size"].alias("source_size"),
                          column["target"].alias("target"), (column["size"] * column["copies"]).alias("taken"),
-                         F.get(column["positions"], F.lit(0)).alias("first_position")).orderBy("first_position")
+                         F.get(column["positions"], F.lit(0)).alias("first_position")).orderBy(
+                             # Ids part the many documents that are never taken and so have no position.
+                             F.asc_nulls_last("first_position"), "doc_id")
 
 
 def token_digests(spark: SparkSession, tables: str, tokenizer_file: str | None = None) -> DataFrame:
