@@ -116,7 +116,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", phrases: Mapping[str,
     nothing = F.array().cast("array<struct<label:string,share:double>>")
     spread = spread.withColumn(new["places"], F.filter(F.array(*(
         F.when(_phrase_places(words, p).isNotNull(), F.struct(F.lit(label).alias("label"), _phrase_places(words, p).alias("at")))
-        for p, label in phrases.items())), lambda p: p.isNotNull())).withColumn(new["matches"], F.when(held, found).otherwise(nothing))
+        for p, label in phrases.items())), lambda p: p.isNotNull()).cast(
+            "array<struct<label:string,at:struct<places:long,first:long,last:long>>>")).withColumn(new["matches"], F.when(held, found).otherwise(nothing))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     base = F.transform(places, lambda p: p["label"])
     add = {
