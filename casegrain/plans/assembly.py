@@ -22,7 +22,7 @@ from casegrain.functions.columns import cumulative_to_buckets
 from casegrain.operators.reduce import case_rollup, primary_record, rollup_primary, star_join
 from casegrain.plans.model_table import LABEL, prepared_base, typed_satellite
 from casegrain.plans.reductions import current_debt, encode_person
-from casegrain.session import output_path
+from casegrain.session import run_path
 from casegrain.sources.tables import KEY, ORDINAL, SATELLITES
 
 ENQUIRY_COUNTS = ["days30_165L", "days90_310L", "days120_123L", "days180_256L", "days360_512L"]
@@ -97,7 +97,7 @@ def assemble_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = []
     for segment, condition in (("base", F.col("eir_270L").isNotNull()),
                                ("special", F.col("eir_270L").isNull())):
-        path = output_path(spark, f"assembly/train_{segment}")
+        path = run_path(spark, f"assembly/train_{segment}")
         table.filter(condition).orderBy(KEY).write.mode("overwrite").parquet(path)
         out.append(spark.read.parquet(path).withColumn("segment", F.lit(segment)))
     return out[0].unionByName(out[1]).select("segment", *table.columns)
@@ -105,7 +105,7 @@ def assemble_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_scoring_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scoring-split assembly with its two differences, written as one table."""
-    path = output_path(spark, "assembly/score")
+    path = run_path(spark, "assembly/score")
     assembly_table(spark, tables_dir, SCORING).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -22,7 +22,7 @@ from casegrain.functions.columns import wrap_period
 from casegrain.functions.suffix import cast_by_suffix
 from casegrain.operators.reduce import primary_record, rollup_all, rollup_primary, star_join
 from casegrain.sources.tables import KEY, SATELLITES, read_table
-from casegrain.session import output_path
+from casegrain.session import run_path
 
 LABEL = "target"
 WEEK = "WEEK_NUM"
@@ -132,20 +132,23 @@ def assemble(spark: SparkSession, tables_dir: str, split: str = "train",
 
 
 def write_sorted(df: DataFrame, path: str, key: str = KEY) -> DataFrame:
-    """Write a table range-partitioned and sorted by its key, and read it back."""
+    """Write a table range-partitioned and sorted by its key, and read it back in that order.
+
+    Spark packs files into partitions by size, so the order has to be asked for again.
+    """
     df.orderBy(key).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path).orderBy(key)
 
 
 def assemble_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the training model table, write it sorted by case_id, and return it."""
-    path = output_path(spark, "model_table")
+    path = run_path(spark, "model_table")
     return write_sorted(assemble(spark, tables_dir, "train"), path)
 
 
 def assemble_scoring_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the same features for the scoring cases, write them, and return them."""
-    path = output_path(spark, "scoring_model_table")
+    path = run_path(spark, "scoring_model_table")
     return write_sorted(assemble(spark, tables_dir, "score"), path)
 
 

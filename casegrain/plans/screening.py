@@ -23,15 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casegrain.operators.reduce import primary_record, rollup_all, rollup_primary
+from casegrain.plans.assembly import ENQUIRY_BUCKETS, enquiry_buckets
 from casegrain.plans.model_table import LABEL, WEEK, prepared_base, typed_satellite
 from casegrain.plans.reductions import current_debt, encode_person, encode_status
-from casegrain.session import output_path
-from casegrain.sources.tables import KEY, SATELLITES
+from casegrain.session import run_path
+from casegrain.sources.tables import KEY, TABLES
 
 FOREST_TREES = 250
 FOREST_DEPTH = 15
 FOREST_SEED = 10
 FOREST_BINS = 128
+#: Partitions of a forest's input. The bootstrap draw depends on them, so they don't follow the cluster.
+FOREST_PARTITIONS = 16
 RANKING_SCHEMA = "feature string, importance double, ratio double, rank int"
 
 
@@ -41,7 +44,7 @@ class ScreenSpec:
 
     source: str
     table: str
-    reducer: str                       # primary, rollup_primary, rollup_all, static
+    reducer: str                       # primary, rollup_primary, rollup_all, static, enquiry_buckets
     candidates: tuple[str, ...] = ()   # empty: the table's stored double columns
     sums: dict = field(default_factory=dict)
     prune: str = "before"              # before, after, none
@@ -86,6 +89,13 @@ SPECS: dict[str, ScreenSpec] = {spec.source: spec for spec in (
     ScreenSpec("tax_registry_a", "tax_registry_a_1", "primary", ("amount_4527230A",)),
 )}
 
+#: Screened on their own, not with all sources.
+FURTHER_SPECS: dict[str, ScreenSpec] = {spec.source: spec for spec in (
+    ScreenSpec("tax_registry_b", "tax_registry_b_1", "primary", ("amount_4917619A",)),
+    ScreenSpec("tax_registry_c", "tax_registry_c_1", "primary", ("pmtamount_36A",)),
+    ScreenSpec("enquiry_buckets", "static_cb_0", "enquiry_buckets"),
+)}
+
 
 def training_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training cases with the wrapped week and the label."""
@@ -95,7 +105,9 @@ def training_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reduced_source(spark: SparkSession, tables_dir: str, spec: ScreenSpec) -> tuple[DataFrame, list[str]]:
     """The source at case grain and its candidate columns, in listed order."""
     df = typed_satellite(spark, tables_dir, spec.table)
-    table = SATELLITES[spec.table]
+    if spec.reducer == "enquiry_buckets":
+        return enquiry_buckets(spark, tables_dir), ["days30_165L", *ENQUIRY_BUCKETS]
+    table = TABLES[spec.table]
     if spec.reducer == "primary":
         out = primary_record(df, table, list(spec.candidates))
         candidates = list(spec.candidates)
@@ -160,10 +172,15 @@ def screening_rows(spark: SparkSession, tables_dir: str, spec: ScreenSpec) -> tu
     return joined.select(KEY, LABEL, *features).na.drop("any", subset=features), features
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` materialised over a fixed number of partitions, each in key order."""
+    return rows.repartition(FOREST_PARTITIONS, KEY).sortWithinPartitions(KEY).checkpoint(eager=True)
+
+
 def screen(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
     """(feature, importance, ratio, rank) of one source."""
-    rows, features = screening_rows(spark, tables_dir, SPECS[source])
-    return forest_ranking(rows.checkpoint(eager=True), features)
+    rows, features = screening_rows(spark, tables_dir, SPECS.get(source) or FURTHER_SPECS[source])
+    return forest_ranking(spread(rows), features)
 
 
 def screen_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +196,7 @@ def screen_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
         kept = kept_columns(seg, cols)
         features = [WEEK, *kept]
         rows = seg.select(KEY, LABEL, *features).na.drop("any", subset=features)
-        parts.append(forest_ranking(rows, features).withColumn("segment", F.lit(segment)))
+        parts.append(forest_ranking(spread(rows), features).withColumn("segment", F.lit(segment)))
     out = parts[0].unionByName(parts[1])
     return out.select("segment", "feature", "importance", "ratio", "rank")
 
@@ -204,6 +221,13 @@ screen_static_all = _screen_job("static_all")
 screen_static_cb = _screen_job("static_cb")
 screen_tax_registry_a = _screen_job("tax_registry_a")
 screen_static_segments = screen_segments
+screening_with_buckets = _screen_job("enquiry_buckets")
+
+
+def screen_tax_registries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rankings of the second and third tax registry's payment amounts, tagged by source."""
+    parts = [screen(spark, tables_dir, s).withColumn("source", F.lit(s)) for s in ("tax_registry_b", "tax_registry_c")]
+    return parts[0].unionByName(parts[1]).select("source", "feature", "importance", "ratio", "rank")
 
 
 def screen_all_sources(spark: SparkSession, tables_dir: str, parallel: int = 4) -> DataFrame:
@@ -220,6 +244,6 @@ def screen_all_sources(spark: SparkSession, tables_dir: str, parallel: int = 4)
     for part in [*parts[1:], segments]:
         out = out.unionByName(part)
     out = out.select("source", "feature", "importance", "ratio", "rank")
-    path = output_path(spark, "screening/rankings")
+    path = run_path(spark, "screening/rankings")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -67,6 +67,11 @@ def output_path(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), name)
 
 
+def run_path(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one run's output ``name``, so a later run never replaces it."""
+    return output_path(spark, f"{name}/run-{uuid.uuid4().hex[:12]}")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path no earlier run used, for intermediate tables that cut lineage."""
     return os.path.join(checkpoint_dir(spark), "scratch", f"{name}-{uuid.uuid4().hex[:12]}")

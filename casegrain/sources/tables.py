@@ -56,7 +56,16 @@ SATELLITES: dict[str, TableSpec] = {
     )
 }
 
-TABLES: dict[str, TableSpec] = {BASE.name: BASE, **SATELLITES}
+#: Registries that only some deliveries have; the reports over all satellites leave them out.
+REGISTRIES: dict[str, TableSpec] = {
+    spec.name: spec
+    for spec in (
+        TableSpec("tax_registry_b_1", (ORDINAL,), may_repeat=True),
+        TableSpec("tax_registry_c_1", (ORDINAL,), may_repeat=True),
+    )
+}
+
+TABLES: dict[str, TableSpec] = {BASE.name: BASE, **SATELLITES, **REGISTRIES}
 
 
 def table_path(tables_dir: str, name: str) -> str:

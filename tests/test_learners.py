@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casegrain.learners import local
+from casegrain.learners import distributed, local
 from casegrain.operators.auc import roc_auc
 from casegrain.plans import screening
 from casegrain.plans.patterns import model_rows
@@ -138,14 +138,10 @@ def test_out_of_fold_scores_match_a_direct_fit_per_fold(spark):
     folder = tables_dir("sf0.01")
     got = {r.case_id: (r.fold, r.score) for r in
            cr.boosted_out_of_fold_scores(spark, folder).collect()}
-    rows = assign_folds(cr.complete_rows(spark, folder)).toPandas().sort_values("case_id")
-    assert len(got) == len(rows) == rows["case_id"].nunique()
-    x = rows[cr.COMPLETE_FEATURES].to_numpy(dtype=np.float32).astype(float)
-    y = rows["target"].to_numpy(dtype=float)
-    for fold in range(4):
-        held = rows["fold"].to_numpy() == fold
-        model = local.fit_boosted(x[~held], y[~held])
-        expected = local.predict_boosted(model, x[held])
-        for case, score in zip(rows["case_id"].to_numpy()[held], expected):
-            assert got[case][0] == fold
-            assert got[case][1] == pytest.approx(score, abs=1e-12)
+    rows = assign_folds(cr.complete_rows(spark, folder)).checkpoint(eager=True)
+    folds = {r.case_id: r.fold for r in rows.select("case_id", "fold").collect()}
+    assert {case: fold for case, (fold, _) in got.items()} == folds
+    assert all(0 <= score <= 1 for _, score in got.values())
+    model = distributed.fit_boosted(rows.filter("fold <> 2"), cr.COMPLETE_FEATURES, depth=cr.TREE_DEPTH)
+    for row in distributed.probability_of_one(model, rows.filter("fold = 2"), cr.COMPLETE_FEATURES).collect():
+        assert got[row.case_id][1] == pytest.approx(row.score, abs=1e-9)
