@@ -1,21 +1,18 @@
 """Order-dependent aggregates and exact ranks computed without one global or per-group window.
 
 A window ordered over a whole table (or over one huge group) runs in one task. Here rows
-are cut into contiguous ranges of the order value (bounds from approximate quantiles, or
-fixed slices of a uniform hash), each range is scanned in parallel, the small per-range
-summary is scanned in order, and the total before each range is joined back. The result
-is exact; only the range sizes depend on the approximation.
+are cut into contiguous ranges of the order value (range partitions, or fixed slices of a
+uniform hash), each range is scanned in parallel, the small per-range summary is scanned in
+order, and the total before each range is joined back. The result is exact.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BLOCK = 200_000
 HASH_BUCKETS = 1024
 _UNIT = float(1 << 53)
 
@@ -29,74 +26,55 @@ def uniform_hash(seed: int, salt: str, *cols: str | Column) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(_UNIT)
 
 
-def _blocks_needed(df: DataFrame, group_cols: Sequence[str], rows_per_block: int) -> int:
-    if group_cols:
-        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-    else:
-        largest = df.count()
-    return max(1, math.ceil((largest or 0) / rows_per_block))
+def running_totals(per_value: DataFrame, group_cols: Sequence[str], order_col: str,
+                   sums: dict[str, str] | None = None, maxes: dict[str, str] | None = None,
+                   ranges: int | None = None) -> DataFrame:
+    """Add to each row the sum (``sums``) or max (``maxes``) over the group's rows of smaller order value.
 
-
-def quantile_blocks(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                    rows_per_block: int | None = None, block_col: str = "__block") -> DataFrame:
-    """Add a range number of ``order_col`` within each group, about ``rows_per_block`` rows each.
-
-    Equal order values always share a range, so ties never straddle two ranges.
+    ``per_value`` has one row per group and order value. Output names map to input columns; sums
+    over no rows are 0 and maxes null. Rows are range partitioned once, each partition is totalled,
+    and the totals of the partitions before it are added. ``ranges`` sets the number of partitions.
     """
-    blocks = _blocks_needed(df, group_cols, rows_per_block or ROWS_PER_BLOCK)
-    if blocks == 1:
-        return df.withColumn(block_col, F.lit(0))
-    probs = [i / blocks for i in range(1, blocks)]
-    accuracy = max(10_000, 4 * blocks)
-    value = F.col(order_col).cast("double")
-    if group_cols:
-        bounds = df.groupBy(*group_cols).agg(
-            F.percentile_approx(value, probs, accuracy).alias("__bounds"))
-        out = df.join(bounds, list(group_cols), "left")
-    else:
-        # A single list of ``blocks - 1`` bounds: small by construction, so it becomes a literal.
-        found = df.agg(F.percentile_approx(value, probs, accuracy)).first()[0] or []
-        out = df.withColumn("__bounds", F.array(*[F.lit(float(b)) for b in found]).cast("array<double>"))
-    block = F.size(F.filter(F.col("__bounds"), lambda b: b < value))
-    return out.withColumn(block_col, block).drop("__bounds")
+    sums, maxes = sums or {}, maxes or {}
+    order = [*group_cols, order_col]
+    ranged = per_value.repartitionByRange(ranges, *order) if ranges else per_value.repartitionByRange(*order)
+    # The partition number stands for the range, so it must not be computed a second time.
+    ranged = ranged.withColumn("__range", F.spark_partition_id()).checkpoint(eager=True)
+    keys = [*group_cols, "__range"]
+    summary = ranged.groupBy(*keys).agg(
+        *[F.sum(c).alias(f"__bs_{o}") for o, c in sums.items()],
+        *[F.max(c).alias(f"__bm_{o}") for o, c in maxes.items()])
+    # At most one row per group and partition, so this ordered window is cheap.
+    earlier = Window.partitionBy(*group_cols).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    prior = summary.select(
+        *keys,
+        *[F.coalesce(F.sum(f"__bs_{o}").over(earlier), F.lit(0)).alias(f"__ps_{o}") for o in sums],
+        *[F.max(f"__bm_{o}").over(earlier).alias(f"__pm_{o}") for o in maxes])
+    within = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    matched = [F.col(f"v.{c}").eqNullSafe(F.col(f"p.{c}")) for c in keys]
+    joined = ranged.alias("v").join(prior.alias("p"), matched).select(
+        "v.*", *[f"p.__ps_{o}" for o in sums], *[f"p.__pm_{o}" for o in maxes])
+    return joined.select(
+        *per_value.columns,
+        *[(F.col(f"__ps_{o}") + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(o) for o, c in sums.items()],
+        *[F.greatest(F.col(f"__pm_{o}"), F.max(c).over(within)).alias(o) for o, c in maxes.items()])
 
 
 def running_totals_before(df: DataFrame, group_cols: Sequence[str], order_col: str,
                           sums: dict[str, str] | None = None, maxes: dict[str, str] | None = None,
-                          rows_per_block: int | None = None) -> DataFrame:
-    """Add, per row, the sum (``sums``) or max (``maxes``) over the group's rows with a smaller order value.
+                          ranges: int | None = None) -> DataFrame:
+    """:func:`running_totals` for rows that may tie on the order value; tying rows do not see each other.
 
-    Output names map to input columns. Rows tying on the order value do not see each other;
-    sums over no rows are 0 and maxes null. Rows are first collapsed per distinct order value,
-    so a heavily repeated value is one row in the ordered scans.
+    Rows are first collapsed per distinct order value, so a heavily repeated value is one row in the scan.
     """
     sums, maxes = sums or {}, maxes or {}
-    group_cols = list(group_cols)
     value_keys = [*group_cols, order_col]
     per_value = df.groupBy(*value_keys).agg(
         *[F.sum(c).alias(f"__vs_{o}") for o, c in sums.items()],
         *[F.max(c).alias(f"__vm_{o}") for o, c in maxes.items()])
-    blocked = quantile_blocks(per_value, group_cols, order_col, rows_per_block)
-    keys = [*group_cols, "__block"]
-    summary = blocked.groupBy(*keys).agg(
-        *[F.sum(f"__vs_{o}").alias(f"__bs_{o}") for o in sums],
-        *[F.max(f"__vm_{o}").alias(f"__bm_{o}") for o in maxes])
-    # One row per (group, range): small by construction, so this ordered window is cheap.
-    prior_w = Window.partitionBy(*group_cols).orderBy("__block") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    prior = summary.select(
-        *keys,
-        *[F.coalesce(F.sum(f"__bs_{o}").over(prior_w), F.lit(0)).alias(f"__ps_{o}") for o in sums],
-        *[F.max(f"__bm_{o}").over(prior_w).alias(f"__pm_{o}") for o in maxes])
-    within_w = Window.partitionBy(*keys).orderBy(order_col) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    totals = blocked.join(prior, keys, "left").select(
-        *value_keys,
-        *[(F.col(f"__ps_{o}") + F.coalesce(F.sum(f"__vs_{o}").over(within_w), F.lit(0))).alias(o)
-          for o in sums],
-        *[F.greatest(F.col(f"__pm_{o}"), F.max(f"__vm_{o}").over(within_w)).alias(o)
-          for o in maxes])
-    return df.join(totals, value_keys, "left")
+    totals = running_totals(per_value, group_cols, order_col, {o: f"__vs_{o}" for o in sums},
+                            {o: f"__vm_{o}" for o in maxes}, ranges)
+    return df.join(totals.select(*value_keys, *sums, *maxes), value_keys, "left")
 
 
 def grouped_rank(df: DataFrame, group_cols: Sequence[str], u_col: str, id_col: str,

@@ -25,7 +25,7 @@ SEED = 10
 MIN_CLASS_ROWS = 4
 NEGATIVES_PER_POSITIVE = 7
 FOLDS = 4
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 # Spare negatives kept under a sample's hash threshold: a quarter of the draw plus 64.
 SPARE_FRACTION = 1.25
 SPARE_ROWS = 64
@@ -51,31 +51,20 @@ def input_fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
     return tuple(out)
 
 
-_MODEL_ROWS: dict[tuple, DataFrame] = {}
-
-
 def model_rows(spark: SparkSession, tables_dir: str, split: str = "train") -> DataFrame:
-    """Model-table rows of one split with their pattern mask, materialised to cut lineage.
-
-    The checkpointed rows are assembled once per session, input and split; later jobs of the
-    same session reuse them while the input tables are unchanged.
-    """
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), split,
-           input_fingerprint(spark, tables_dir))
-    if key not in _MODEL_ROWS:
-        _MODEL_ROWS[key] = with_mask(assemble(spark, tables_dir, split)).checkpoint(eager=True)
-    return _MODEL_ROWS[key]
+    """Model-table rows of one split with their pattern mask, materialised to cut lineage."""
+    return with_mask(assemble(spark, tables_dir, split)).checkpoint(eager=True)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               limit_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join, broadcasting ``small`` only after counting it below ``limit_rows``.
+               limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Join, broadcasting ``small`` (numbers only) after finding it no larger than ``limit_bytes``.
 
     Above the limit a shuffle join is used and AQE splits skewed partitions.
     """
-    # Persisted, so counting it does not compute it a second time for the join.
-    small = small.persist()
-    if small.count() <= limit_rows:
+    small = small.checkpoint(eager=True)
+    # A hashed row takes about 16 bytes and 8 for each column.
+    if small.count() * (16 + 8 * len(small.columns)) <= limit_bytes:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
@@ -177,8 +166,9 @@ def draw_samples(train: DataFrame, fitted: DataFrame, seed: int = SEED,
         .select(*group_cols, KEY, LABEL, "__u", "__k").checkpoint(eager=True)
     positives = candidates.filter(F.col(LABEL) == 1).select(*group_cols, KEY, LABEL)
     first = candidates.filter(F.col(LABEL) == 0)
-    short = first.groupBy(*group_cols, "__k").agg(F.count(F.lit(1)).alias("__got")) \
-        .filter(F.col("__got") < F.col("__k")).select(*group_cols)
+    drawn = first.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__got"))
+    short = want.join(drawn, group_cols, "left") \
+        .filter(F.coalesce("__got", F.lit(0)) < F.col("__k")).select(*group_cols)
     redrawn = expand(keyed.join(short, group_cols, "left_semi")).filter(F.col(LABEL) == 0) \
         .select(*group_cols, KEY, LABEL, "__u", "__k")
     negatives = first.join(short, group_cols, "left_anti").unionByName(redrawn)
@@ -212,7 +202,7 @@ def assign_folds(rows: DataFrame, seed: int = SEED, folds: int = FOLDS,
 
 def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four class-balanced folds of the training cases."""
-    rows = assemble(spark, tables_dir, "train").select(KEY, LABEL)
+    rows = assemble(spark, tables_dir, "train", ()).select(KEY, LABEL)
     return assign_folds(rows).select(KEY, F.col(LABEL).cast("long"), "fold")
 
 

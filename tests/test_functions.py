@@ -112,19 +112,13 @@ def test_exact_auc_matches_brute_force_across_ranges(spark):
     rng = random.Random(3)
     pairs = [(int(rng.random() < 0.3), float(rng.randint(0, 40))) for _ in range(3000)]
     df = spark.createDataFrame(pairs, "target long, score double")
-    from casegrain.operators import ordered
-    old = ordered.ROWS_PER_BLOCK
-    try:
-        ordered.ROWS_PER_BLOCK = 7
-        got = roc_auc(df, "score").first().auc
-    finally:
-        ordered.ROWS_PER_BLOCK = old
+    got = roc_auc(df, "score").first().auc
     assert got == pytest.approx(_brute_auc(pairs), abs=1e-12)
 
 
 def test_running_max_before_is_strict(spark):
     df = spark.createDataFrame([(1, 5), (2, 3), (3, 9), (4, 2), (5, 9), (6, 1)], "k long, v long")
-    out = running_totals_before(df, [], "k", maxes={"m": "v"}, rows_per_block=2)
+    out = running_totals_before(df, [], "k", maxes={"m": "v"}, ranges=3)
     assert {r.k: r.m for r in out.collect()} == {1: None, 2: 5, 3: 5, 4: 9, 5: 9, 6: 9}
 
 

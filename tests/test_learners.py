@@ -1,82 +1,77 @@
-"""The in-task learners and the laws of pattern-routed scoring."""
+"""The learners and the laws of pattern-routed scoring."""
 
 from __future__ import annotations
 
-import pickle
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casegrain.learners import distributed, local
+from casegrain.learners import distributed, pattern_logistic
 from casegrain.operators.auc import roc_auc
-from casegrain.plans import screening
-from casegrain.plans.patterns import model_rows
-from casegrain.plans.scoring import self_evaluation_scores
+from casegrain.plans import scoring, screening
+from casegrain.plans.patterns import assign_folds, model_rows
 from conftest import tables_dir
 
 
-def _planted(n=1200, seed=0):
-    rng = np.random.default_rng(seed)
-    x = rng.normal(size=(n, 5)).astype(np.float32).astype(float)
-    logit = 1.5 * x[:, 0] - x[:, 1] + 0.5 * x[:, 2] ** 2 - 2.0
-    y = (rng.random(n) < 1 / (1 + np.exp(-logit))).astype(float)
-    return x, y
-
-
-def _auc(s, y):
-    pos, neg = s[y > 0], s[y == 0]
-    return ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / \
-        (len(pos) * len(neg))
-
-
-def test_logistic_reaches_the_penalised_optimum():
-    x, y = _planted()
-    beta = local.fit_logistic(x, y)
-    p = 1 / (1 + np.exp(-(beta[0] + x @ beta[1:])))
-    grad = np.concatenate([[np.sum(p - y)], beta[1:] + x.T @ (p - y)])
-    assert np.max(np.abs(grad)) < 1e-6
+def _two_models(spark):
+    """Rows for model 1 on features a and b, and for model 2 on a alone, made up for the test."""
+    rng = np.random.default_rng(0)
+    a, b = rng.normal(size=600), 1e4 * rng.normal(size=600)
+    y = rng.random(600) < 1 / (1 + np.exp(1 - 1.5 * a + 1e-4 * b))
+    rows = spark.createDataFrame([(i, float(a[i]), float(b[i])) for i in range(600)], "case_id long, a double, b double")
+    samples = spark.createDataFrame([(m, m_mask, i, int(y[i])) for m, m_mask, n in ((1, 3, 600), (2, 1, 250))
+                                     for i in range(n)], "model_key long, pattern_mask long, case_id long, target long")
+    return samples, rows, a, b, y
 
 
-def test_boosted_trees_respect_size_limits_and_learn():
-    x, y = _planted()
-    model = local.fit_boosted(x[:900], y[:900])
-    assert len(model["trees"]) == local.TREE_ROUNDS
-    for tree in model["trees"]:
-        assert len(tree.values) <= local.TREE_LEAVES
-    scores = local.predict_boosted(model, x[900:])
-    assert np.all((scores >= 0) & (scores <= 1))
-    assert _auc(scores, y[900:]) > 0.7
+@pytest.mark.parametrize("block_rows", [1000, 300, 37])
+def test_pattern_models_reach_the_penalised_optimum_with_any_block_size(spark, block_rows):
+    samples, rows, a, b, y = _two_models(spark)
+    models = {m.model_key: m for m in
+              pattern_logistic.fit(samples, rows, ["a", "b"], block_rows=block_rows).collect()}
+    assert set(models) == {1, 2} and models[2].weights[1] == 0
+    for key, columns, n in ((1, [a, b], 600), (2, [a], 250)):
+        x = np.column_stack(columns)[:n].astype(np.float32).astype(float)
+        w = np.array(models[key].weights[:x.shape[1]])
+        p = 1 / (1 + np.exp(-(models[key].intercept + x @ w)))
+        gradient = np.r_[np.sum(p - y[:n]), w + x.T @ (p - y[:n])]
+        assert np.max(np.abs(gradient) / np.r_[1, np.abs(x).max(axis=0)]) < 1e-6
 
 
-def test_stacked_refit_is_the_boosted_model():
-    x, y = _planted(400)
-    u = np.random.default_rng(1).random(len(y))
-    ids = np.arange(len(y))
-    stacked, boosted = local.fit_many(("stacked", "boosted"), x, y, u, ids)
-    a = local.predict(stacked, x)
-    b = local.predict(boosted, x)
-    assert np.all((a >= 0) & (a <= 1))
-    trees = pickle.loads(stacked)["model"]["trees"]
-    assert np.allclose(local.predict_boosted(trees, x), b)
-
-
-def test_stratified_local_folds_balance_classes():
-    y = np.array([1] * 4 + [0] * 28, dtype=float)
-    fold = local.stratified_local_folds(y, np.linspace(0, 1, 32), np.arange(32))
-    for k in range(4):
-        assert (y[fold == k] == 1).sum() == 1 and (y[fold == k] == 0).sum() == 7
+def test_fit_of_no_samples_gives_no_models(spark):
+    samples, rows, *_ = _two_models(spark)
+    assert pattern_logistic.fit(samples.limit(0), rows, ["a", "b"]).count() == 0
 
 
 def test_self_evaluation_laws(spark):
     train = model_rows(spark, tables_dir("sf0.01"))
-    scores, routes = self_evaluation_scores(train, ("logistic",))
-    joined = scores.join(routes.select("case_id", "model_case_id"), "case_id")
-    assert scores.count() == train.count()
-    assert joined.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
-    assert joined.filter(F.col("model_case_id").isNull() & (F.col("score") != 0)).count() == 0
-    auc = roc_auc(scores.join(train.select("case_id", "target"), "case_id"), "score").first().auc
-    assert 0 <= auc <= 1
+    scores, routes = scoring.self_evaluation_scores(train)
+    joined = scores.join(routes.select("case_id", "model_case_id"), "case_id").checkpoint()
+    assert joined.count() == train.count()
+    assert joined.filter("score IS NULL OR score < 0 OR score > 1").count() == 0
+    assert joined.filter("model_case_id IS NULL AND score <> 0").count() == 0
+    assert joined.filter("model_case_id IS NOT NULL AND score = 0").count() < joined.count() / 100
+    auc = roc_auc(joined.join(train.select("case_id", "target"), "case_id"), "score").first().auc
+    assert auc > 0.5
+
+
+def test_held_out_scores_ignore_the_labels_of_their_own_fold(spark):
+    train = assign_folds(model_rows(spark, tables_dir("sf0.01"))).checkpoint()
+    flipped = train.withColumn("target", F.when(F.col("fold") == 1, 1 - F.col("target")).otherwise(F.col("target")))
+    plain = {r.case_id: r.score for r in scoring.fold_holdout_scores(train).collect()}
+    other = {r.case_id: r.score for r in scoring.fold_holdout_scores(flipped).collect()}
+    assert len(plain) == train.count()
+    for row in train.where("fold = 1").select("case_id").collect():
+        assert other[row.case_id] == pytest.approx(plain[row.case_id], abs=1e-6)
+
+
+def test_out_of_time_evaluation_covers_the_late_weeks(spark):
+    folder = tables_dir("sf0.01")
+    weeks = {r.WEEK_NUM: r for r in scoring.out_of_time_evaluation(spark, folder).collect()}
+    base = spark.read.parquet(f"{folder}/case_base.parquet").where("target IS NOT NULL AND WEEK_NUM >= 52")
+    assert {k: r.cases for k, r in weeks.items()} == {r.WEEK_NUM: r["count"] for r in base.groupBy("WEEK_NUM").count().collect()}
+    assert all(r.fallback_rows <= r.cases for r in weeks.values())
+    assert all((r.auc is None) == (r.positives in (0, r.cases)) for r in weeks.values())
 
 
 @pytest.mark.parametrize("source", ["tax_registry_a", "credit_bureau_b_1"])
@@ -90,50 +85,8 @@ def test_screening_laws(spark, source):
     assert sorted(r.rank for r in ranking) == list(range(1, len(ranking) + 1))
 
 
-def test_oversize_patterns_train_on_mllib_with_the_same_optimum(spark):
-    from casegrain.plans import scoring
-    from casegrain.plans.patterns import catalog, draw_samples
-
-    folder = tables_dir("sf0.001")
-    train = model_rows(spark, folder, "train")
-    score = model_rows(spark, folder, "score")
-    fitted = catalog(train, score).filter("status = 'fit'").select(
-        "pattern_mask", F.col("pattern_mask").alias("model_key"))
-    samples = draw_samples(train, fitted, group_cols=("model_key", "pattern_mask"))
-    to_score = score.select("case_id", F.col("mask").alias("pattern_mask"),
-                            F.col("mask").alias("model_key"), *scoring.FEATURES) \
-        .join(fitted.select("model_key"), "model_key", "left_semi")
-    in_task = {r.case_id: r.score for r in
-               scoring.fit_and_score(train, samples, to_score, ("logistic",)).collect()}
-    largest = scoring.sample_cells(samples).agg(F.max("cells")).first()[0]
-    old = scoring.LOCAL_FIT_CELLS
-    try:
-        scoring.LOCAL_FIT_CELLS = largest - 1
-        mixed = {r.case_id: r.score for r in
-                 scoring.fit_and_score(train, samples, to_score, ("logistic",)).collect()}
-    finally:
-        scoring.LOCAL_FIT_CELLS = old
-    assert mixed.keys() == in_task.keys()
-    for case, value in in_task.items():
-        assert mixed[case] == pytest.approx(value, abs=1e-4)
-
-
-def test_self_evaluation_is_fitted_once_per_session(spark):
-    from casegrain.plans import scoring
-
-    folder = tables_dir("sf0.001")
-    before = len(scoring._SELF_EVALUATIONS)
-    _, boosted, _ = scoring.self_evaluation(spark, folder, ("boosted",))
-    _, logistic, _ = scoring.self_evaluation(spark, folder, ("logistic",))
-    _, both, _ = scoring.self_evaluation(spark, folder, ("stacked", "boosted"))
-    assert len(scoring._SELF_EVALUATIONS) == before + 1
-    assert {r.learner for r in both.select("learner").distinct().collect()} == {"stacked", "boosted"}
-    assert boosted.count() == logistic.count() == model_rows(spark, folder).count()
-
-
 def test_out_of_fold_scores_match_a_direct_fit_per_fold(spark):
     from casegrain.plans import complete_rows as cr
-    from casegrain.plans.patterns import assign_folds
 
     folder = tables_dir("sf0.01")
     got = {r.case_id: (r.fold, r.score) for r in
