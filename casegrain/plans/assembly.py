@@ -13,6 +13,7 @@ the ``special`` segment (absent), each written sorted by case_id.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +94,7 @@ def assembly_table(spark: SparkSession, tables_dir: str, spec: AssemblySpec) ->
 
 def assemble_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training assembly, written as two sorted segments; returned with a segment column."""
-    table = assembly_table(spark, tables_dir, TRAINING)
+    table = assembly_table(spark, tables_dir, TRAINING).checkpoint(eager=True)
     out = []
     for segment, condition in (("base", F.col("eir_270L").isNotNull()),
                                ("special", F.col("eir_270L").isNull())):
@@ -109,3 +110,24 @@ def assemble_scoring_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     assembly_table(spark, tables_dir, SCORING).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
+
+def export_feature_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write both training segments and the scoring table as headered CSV; returns the manifest.
+
+    The manifest is taken from the files as written: rows, filled values and their sum per file and field.
+    """
+    training = assembly_table(spark, tables_dir, TRAINING).checkpoint(eager=True)
+    tables = {"base": training.where("eir_270L IS NOT NULL"), "special": training.where("eir_270L IS NULL"),
+              "scoring": assembly_table(spark, tables_dir, SCORING)}
+    root = run_path(spark, "feature_export")
+    manifest = []
+    for name, table in tables.items():
+        table.orderBy(KEY).write.option("header", True).csv(f"{root}/{name}")
+        written = spark.read.schema(table.schema).option("header", True).csv(f"{root}/{name}")
+        fields = F.array(*[F.struct(
+            F.lit(c).alias("field"), F.count(F.lit(1)).alias("rows"), F.count(f"`{c}`").alias("filled"),
+            F.coalesce(F.sum(F.col(f"`{c}`").cast("double")), F.lit(0.0)).alias("total")) for c in table.columns])
+        manifest.append(written.agg(fields.alias("fields")).select(F.lit(name).alias("file"), F.inline("fields")))
+    out = reduce(DataFrame.unionByName, manifest).checkpoint(eager=True)
+    out.coalesce(1).write.option("header", True).csv(f"{root}/manifest")
+    return out

@@ -1,4 +1,4 @@
-"""Single-feature statistics of the model table: exact and binned AUC, quantiles, lender reach.
+"""Single-feature statistics of the model table: exact and binned AUC, quantiles, drift, lender reach.
 
 Features are stacked into long form (feature, value, label) once, so every statistic is
 one grouped aggregate over all 36 features instead of 36 separate jobs.
@@ -6,11 +6,11 @@ one grouped aggregate over all 36 features instead of 36 separate jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casegrain.operators.auc import binned_roc_auc, roc_auc
+from casegrain.operators.ordered import running_totals
 from casegrain.plans.model_table import FEATURES, LABEL, assemble
 from casegrain.sources.tables import read_table
 
@@ -82,3 +82,37 @@ def approx_lender_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bureau.filter(F.col(lender).isNotNull()).groupBy(F.col(lender).alias("lender")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("case_id", 0.01).alias("cases_approx"))
+
+
+def distribution_drift(training: DataFrame, scoring: DataFrame, features: list[str]) -> DataFrame:
+    """Per feature: each side's null share, and the largest gap between the two value distributions."""
+    def values(side: DataFrame, name: str) -> DataFrame:
+        return side.select([F.col(f).cast("double").alias(f) for f in features]) \
+            .unpivot([], features, "feature", "value").groupBy("feature", "value") \
+            .agg(F.count(F.lit(1)).alias("n")).withColumn("side", F.lit(name))
+
+    def rows(side: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("side") == side, F.col("n"))), F.lit(0))
+
+    counts = values(training, "t").unionByName(values(scoring, "s")).groupBy("feature", "value") \
+        .agg(rows("t").alias("t"), rows("s").alias("s")).checkpoint(eager=True)
+    present = F.col("value").isNotNull()
+    totals = counts.groupBy("feature").agg(
+        *[F.sum(c).alias(f"{c}_rows") for c in "ts"],
+        *[F.coalesce(F.sum(F.when(present, F.col(c))), F.lit(0)).alias(f"{c}_filled") for c in "ts"])
+    below = running_totals(counts.where(present), ["feature"], "value", {"t_below": "t", "s_below": "s"})
+    gap = F.abs((F.col("t_below") + F.col("t")) / F.nullif("t_filled", F.lit(0))
+                - (F.col("s_below") + F.col("s")) / F.nullif("s_filled", F.lit(0)))
+    gaps = below.join(totals, "feature").groupBy("feature").agg(F.max(gap).alias("distance"))
+    names = training.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+
+    def null_share(c: str) -> Column:
+        return 1 - F.col(f"{c}_filled") / F.nullif(f"{c}_rows", F.lit(0))
+
+    return names.join(totals, "feature", "left").join(gaps, "feature", "left").select(
+        "feature", null_share("t").alias("training_null_share"), null_share("s").alias("scoring_null_share"), "distance")
+
+
+def training_scoring_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each model-table feature of the scoring cases differs from the training cases."""
+    return distribution_drift(assemble(spark, tables_dir, "train"), assemble(spark, tables_dir, "score"), FEATURES)

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from casegrain.functions.columns import wrap_period
 from casegrain.functions.suffix import cast_by_suffix
 from casegrain.operators.reduce import primary_record, rollup_all, rollup_primary, star_join
-from casegrain.sources.tables import KEY, SATELLITES, read_table
+from casegrain.sources import csv
+from casegrain.sources.tables import KEY, TABLES, nan_as_null, read_table
 from casegrain.session import run_path
 
 LABEL = "target"
@@ -85,7 +86,7 @@ def type_satellite(df: DataFrame) -> DataFrame:
 
 def reduce_satellite(df: DataFrame, part: SatelliteFeatures) -> DataFrame:
     """One satellite at case grain, holding only the spec's output columns."""
-    spec = SATELLITES[part.table]
+    spec = TABLES[part.table]
     if part.reducer == "static":
         rows = df.select(KEY, *part.columns)
         return rows.dropDuplicates([KEY]) if spec.may_repeat else rows
@@ -158,3 +159,29 @@ def prepare_case_base(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MODEL_TABLES = ("case_base", *[part.table for part in MODEL_SPEC])
+
+_REGISTRY_A = next(i for i, part in enumerate(MODEL_SPEC) if part.table == "tax_registry_a_1")
+#: The model table of deliveries that also hold the second and third tax registry.
+FULL_SPEC = (*MODEL_SPEC[:_REGISTRY_A + 1],
+             SatelliteFeatures("tax_registry_b_1", "primary", ("amount_4917619A",)),
+             SatelliteFeatures("tax_registry_c_1", "primary", ("pmtamount_36A",)),
+             *MODEL_SPEC[_REGISTRY_A + 1:])
+
+
+def model_table_from_csv(spark: SparkSession, shards: Mapping[str, list[str]]) -> DataFrame:
+    """The training model table with all tax registries, straight from headered CSV shards.
+
+    ``shards`` lists each table's files. Their columns may come in any order, and rows may repeat
+    within and across them. The table is written as headered CSV and returned sorted by case_id.
+    """
+    def table(name: str, columns: list[str], types: dict[str, str]) -> DataFrame:
+        keys = TABLES[name].key_columns
+        rows = csv.read_columns(spark, shards[name], [*keys, *columns]).dropDuplicates(keys)
+        return nan_as_null(rows.withColumns({c: F.col(c).try_cast(types.get(c, "double")) for c in columns}))
+
+    base = table("case_base", [WEEK, LABEL], {WEEK: "long", LABEL: "long"})
+    satellites = {part.table: table(part.table, list(part.columns or part.sums.values()), {}) for part in FULL_SPEC}
+    out = assemble_frames(prepare_base(base), satellites, "train", FULL_SPEC)
+    path = run_path(spark, "model_table_csv")
+    out.orderBy(KEY).write.option("header", True).csv(path)
+    return spark.read.schema(out.schema).option("header", True).csv(path).orderBy(KEY)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -247,3 +248,31 @@ def screen_all_sources(spark: SparkSession, tables_dir: str, parallel: int = 4)
     path = run_path(spark, "screening/rankings")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def feature_values(spark: SparkSession, tables_dir: str, chosen: dict[str, list[str]]) -> DataFrame:
+    """(case_id, source, feature, value) of the ``chosen`` features, for every case that has a value."""
+    parts = [spark.createDataFrame([], "case_id long, source string, feature string, value double")]
+    for source, features in chosen.items():
+        reduced, _ = reduced_source(spark, tables_dir, SPECS.get(source) or FURTHER_SPECS[source])
+        parts.append(reduced.select(KEY, *[F.col(f).cast("double").alias(f) for f in features])
+                     .unpivot([KEY], features, "feature", "value").where("value IS NOT NULL")
+                     .withColumn("source", F.lit(source)))
+    return reduce(DataFrame.unionByName, parts).join(prepared_base(spark, tables_dir).select(KEY), KEY, "left_semi")
+
+
+def screened_feature_table(spark: SparkSession, tables_dir: str, parallel: int = 4) -> DataFrame:
+    """Values of all features that matter more than the decision week; the marked ranking is written."""
+    def one(source: str) -> DataFrame:
+        return screen(spark, tables_dir, source).withColumn("source", F.lit(source))
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rankings = list(pool.map(one, [*SPECS, "tax_registry_b", "tax_registry_c"]))
+    selected = (F.col("feature") != WEEK) & F.coalesce(F.col("ratio") > 1, F.lit(False))
+    path = run_path(spark, "screened_features/ranking")
+    reduce(DataFrame.unionByName, rankings).withColumn("selected", selected).write.parquet(path)
+    chosen: dict[str, list[str]] = {}
+    # One row per column of the sources: metadata, not data.
+    for row in spark.read.parquet(path).where("selected").orderBy("source", "rank").collect():
+        chosen.setdefault(row.source, []).append(row.feature)
+    return feature_values(spark, tables_dir, chosen)

@@ -71,6 +71,12 @@ def _read_by_header(spark: SparkSession, found: dict[str, list[str]], types: dic
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def read_columns(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
+    """Some columns of headered CSV files, bound by name; text that the suffix doesn't type stays text."""
+    found = headers(spark, paths)
+    return _read_by_header(spark, found, {c: declared_type(c) for c in check_same_columns(found)}, columns)
+
+
 def _loose_targets(df: DataFrame, loose: list[str]) -> dict[str, T.DataType]:
     """Type of each text ``L`` column by its values: boolean, double or string (one pass)."""
     if not loose:
