@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casegrain.llm.text import free_name, word_count
+from casegrain.llm.text import free_name, settle, word_count
 
 #: Weights that sources take in turn, in code point order of their names.
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -73,6 +73,23 @@ def _time_at(share: Column, schedule: Sequence[float]) -> Column:
     return out
 
 
+def corrections(first: DataFrame, max_repeats: int) -> DataFrame:
+    """The document of each source that is best taken once more or once less to meet the target.
+
+    ``first(name, slice, order, size, target, copies, alone)`` has a row per document. Gives ``name``,
+    ``slice`` and ``change``: the document's ``order`` and a ``step`` of 1 or -1. Sources that no
+    document brings nearer to their target are left out, as are documents that share their order.
+    """
+    missed = (first.groupBy("name", "slice").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("target").alias("target"))
+              .select("name", "slice", (F.col("target") - F.sum("taken").over(Window.partitionBy("name"))).alias("missed")))
+    step = F.signum("missed").cast("int")
+    left = F.abs(F.abs("missed") - F.col("size"))
+    able = F.col("alone") & (F.col("copies") + step).between(0, max_repeats) & (left < F.abs("missed"))
+    return (first.join(missed, ["name", "slice"]).where(able).groupBy("name")
+            .agg(F.min(F.struct(left.alias("left"), "order", "slice", step.alias("step"))).alias("best"))
+            .select("name", "best.slice", F.struct("best.order", "best.step").alias("change")))
+
+
 def assign_positions(docs: DataFrame, size: Column, source_col: str = "source", id_col: str = "doc_id",
                      weights: Sequence[float] = WEIGHTS, schedules: Sequence[Sequence[float]] = SCHEDULES,
                      max_repeats: int = MAX_REPEATS, seed: int = 17,
@@ -81,12 +98,13 @@ def assign_positions(docs: DataFrame, size: Column, source_col: str = "source",
 
     Added are ``size``, ``source_size``, ``target``, ``copies`` (how often the mix takes the
     document) and ``positions`` (one training time per copy). A copy is taken if its middle lies
-    within the target, so a source misses its target by half a document at most. Documents of a
-    null source form a source of their own. A hash of the id orders each source; running totals are
+    within the target, which misses it by half a document at most; then one document of each source,
+    the one whose size comes nearest to what is missed, is taken once more or once less. Documents of
+    a null source form a source of their own. A hash of the id orders each source; running totals are
     made in slices of that order, and slice totals are added up first, so no task gets a source.
     """
     new = {n: free_name(docs, n) for n in ("size", "source_size", "target", "copies", "positions",
-                                           "name", "slice", "order", "offset", "turn")}
+                                           "name", "slice", "order", "offset", "turn", "alone", "change")}
     order = F.xxhash64(F.lit(seed), F.col(id_col))
     rows = docs.withColumns({new["size"]: size, new["name"]: _name_key(source_col), new["order"]: order,
                              new["slice"]: F.pmod(F.shiftrightunsigned(order, 40), F.lit(slices))})
@@ -98,20 +116,26 @@ def assign_positions(docs: DataFrame, size: Column, source_col: str = "source",
                .join(source_targets(totals, weights, max_repeats), "name").drop("slice_size")
                .withColumnsRenamed({k: new[k] for k in ("name", "slice", "offset", "source_size", "turn", "target")}))
 
-    before = (Window.partitionBy(new["name"], new["slice"]).orderBy(new["order"], id_col, new["size"])
-              .rowsBetween(Window.unboundedPreceding, -1))
-    placed = rows.join(offsets, [new["name"], new["slice"]]).withColumn(
-        new["offset"], F.col(new["offset"]) + F.coalesce(F.sum(new["size"]).over(before), F.lit(0)))
+    in_slice = Window.partitionBy(new["name"], new["slice"]).orderBy(new["order"], id_col, new["size"])
+    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    same = lambda other: other.over(in_slice).eqNullSafe(F.col(new["order"]))
+    placed = rows.join(offsets, [new["name"], new["slice"]]).withColumns({
+        new["offset"]: F.col(new["offset"]) + F.coalesce(F.sum(new["size"]).over(before), F.lit(0)),
+        new["alone"]: ~same(F.lag(new["order"])) & ~same(F.lead(new["order"]))})
     whole, target = F.col(new["source_size"]), F.col(new["target"])
     middle = F.col(new["offset"]) + F.col(new["size"]) / 2
     copies = F.when(whole > 0, F.greatest(F.lit(0), F.least(
         F.lit(max_repeats), F.ceil((target - middle) / whole)))).otherwise(0).cast("int")
+    first = placed.select(copies.alias("copies"), *(F.col(new[n]).alias(n) for n in ("name", "slice", "order", "size", "target", "alone")))
+    changes = corrections(settle(first, "first-copies"), max_repeats).withColumnsRenamed({k: new[k] for k in ("name", "slice", "change")})
+    changed = F.when(F.col(new["order"]) == F.col(new["change"])["order"], F.col(new["change"])["step"]).otherwise(0)
+    placed = placed.join(changes, [new["name"], new["slice"]], "left")
     share = lambda k: (k * whole + middle) / target
     time = lambda k: F.element_at(F.array(*(_time_at(share(k), s) for s in schedules)), F.col(new["turn"]) + 1)
     positions = F.slice(F.array(*(F.when(F.col(new["copies"]) > k, time(F.lit(k))) for k in range(max_repeats))),
                         F.lit(1), F.col(new["copies"]))
     keep = ("size", "source_size", "target", "copies", "positions")
-    return (placed.withColumn(new["copies"], copies).withColumn(new["positions"], positions)
+    return (placed.withColumn(new["copies"], copies + changed).withColumn(new["positions"], positions)
             .select(*docs.columns, *(new[n] for n in keep))), {n: new[n] for n in keep}
 
 

@@ -40,13 +40,24 @@ def test_mix_comes_near_every_target_and_reruns_agree(spark):
     got = placed.collect()
     for name in ("a", "b", None):
         own = [r for r in got if r.source == name]
-        assert abs(sum(r[new["size"]] * r[new["copies"]] for r in own) - own[0][new["target"]]) <= 20
+        assert abs(sum(r[new["size"]] * r[new["copies"]] for r in own) - own[0][new["target"]]) <= 1
     assert all(0 <= r[new["copies"]] <= 3 and len(r[new["positions"]]) == r[new["copies"]] for r in got)
     assert all(0 <= p <= 1 for r in got for p in r[new["positions"]])
     again = mixture.assign_positions(table.repartition(7), F.col("words"))[0].collect()
     assert sorted(map(str, got)) == sorted(map(str, again))
 
 
+def test_one_document_corrects_what_a_source_misses(spark):
+    first = spark.createDataFrame(
+        [("+a", 0, k, size, 100.0, copies, alone) for k, (size, copies, alone) in enumerate(
+            [(70, 1, True), (28, 0, True), (30, 0, False), (31, 3, True)])]
+        + [("+b", 1, 9, 50, 50.0, 1, True), ("+c", 0, 5, 40, 61.0, 2, True), ("+c", 2, 6, 19, 61.0, 0, True)],
+        "name string, slice int, order long, size long, target double, copies int, alone boolean")
+    # Source a takes 70 + 3 * 31 words of 100, b meets its target, c takes 80 of 61 and would miss by more without its first document.
+    found = {r.name: (r.slice, r.change.order, r.change.step) for r in mixture.corrections(first, 3).collect()}
+    assert found == {"+a": (0, 0, -1)}
+
+
 def test_time_inverts_the_integral_of_the_schedule(spark):
     shares = spark.createDataFrame([(k / 20,) for k in range(21)], "share double")
     for schedule in mixture.SCHEDULES:
