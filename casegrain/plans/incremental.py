@@ -1,30 +1,21 @@
 """Keep the model table current as cases and satellite rows arrive in batches.
 
-Layout under the store's root (a shared folder):
-
-- ``history/<table>/batch=<id>``: the raw rows each batch delivered, kept as delivered;
-- ``features/``: the feature table, stored in hash buckets of ``case_id``; batch ``id``
-  writes ``features/v=<id>/`` for the buckets it touches and commits a manifest in
-  ``features/commits/<id>.json`` (written last, so a batch counts only once its version is
-  complete) that names where every bucket's current rows live.
-
-Applying a batch writes its rows to history, finds the cases it touches, takes for those
-cases the latest delivered row of every key (case_id plus ordinals; a later batch replaces
-an earlier row with the same key), recomputes only their features, and replaces those cases'
-rows in the buckets they hash to. A committed batch is skipped, so applying it twice changes
-nothing; a run stopped before its commit leaves an unreferenced version that the retry
-overwrites, so a restart gives the same table. History reads are restricted to the touched
-cases by a semi join before the latest-row window, and a batch rewrites only the touched
-buckets, so its cost follows the batch, not the table; every version is plain Parquet that
-downstream jobs read without a table format.
+Layout under the store's root (a shared folder), each an upserted table in hash buckets of ``case_id``:
+
+- ``rows/<table>``: the latest delivered row of every key (``case_id`` plus ordinals);
+- ``features``: the feature table.
+
+Applying a batch merges its rows into ``rows``, finds the cases it touches, recomputes the features of
+those cases alone, and replaces them in ``features``. Both steps read and write only the buckets that
+hold touched cases, however many batches came before. Every table commits a batch once, ``features``
+last, so a batch that is applied again changes nothing, and a run stopped halfway goes on where it was.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from casegrain.plans.model_table import (MODEL_SPEC, MODEL_TABLES, assemble_frames, prepare_base,
                                          type_satellite)
@@ -39,6 +30,8 @@ class FeatureStore:
         self.spark = spark
         self.root = root
         self.features = BucketedTable(spark, os.path.join(root, "features"), [KEY], buckets)
+        self.rows = {t: BucketedTable(spark, os.path.join(root, "rows", t), TABLES[t].key_columns, buckets, [KEY])
+                     for t in MODEL_TABLES}
 
     def committed(self) -> list[int]:
         """Batch ids whose versions are complete, in order."""
@@ -48,51 +41,34 @@ class FeatureStore:
         """The feature table after the last committed batch (None before any batch)."""
         return self.features.read()
 
-    def _history(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.root, "history", table))
-
     # ------------------------------------------------------------------ batches
 
     def apply_batch(self, batch_id: int, batch: dict[str, DataFrame]) -> DataFrame:
         """Merge one batch (table name to delivered rows); returns the new feature table."""
-        done = self.committed()
-        if batch_id in done:
+        if batch_id in self.committed():
             return self.table()
-        previous = [b for b in done if b < batch_id]
-        for table, rows in batch.items():
-            rows.write.mode("overwrite").parquet(
-                os.path.join(self.root, "history", table, f"batch={batch_id}"))
         touched = None
-        for table in batch:
-            keys = self.spark.read.parquet(
-                os.path.join(self.root, "history", table, f"batch={batch_id}")).select(KEY)
+        for table, delivered in batch.items():
+            # Rows that agree on the key are copies. They are read more than once, so they are kept.
+            rows = delivered.dropDuplicates(TABLES[table].key_columns).persist()
+            self.rows[table].upsert(batch_id, rows)
+            keys = rows.select(KEY).distinct().checkpoint()
+            rows.unpersist()
             touched = keys if touched is None else touched.unionByName(keys)
-        touched = touched.distinct().checkpoint(eager=True)
-        allowed = set(previous) | {batch_id}
-        current = {t: self._latest_rows(t, touched, allowed) for t in MODEL_TABLES}
+        touched = touched.distinct().checkpoint()
+        current = {t: self._latest_rows(t, touched, batch_id) for t in MODEL_TABLES}
         fresh = assemble_frames(prepare_base(current["case_base"]),
                                 {t: type_satellite(current[t]) for t in MODEL_TABLES[1:]},
                                 "train", MODEL_SPEC)
         self.features.upsert(batch_id, fresh, touched)
         return self.table()
 
-    def _latest_rows(self, table: str, touched: DataFrame, allowed: set[int]) -> DataFrame:
-        """The latest delivered row of every key of the touched cases (NaN as null)."""
-        spec = TABLES[table]
-        try:
-            history = self._history(table)
-        except Exception:
-            # No batch delivered this table yet: an empty frame with its columns.
-            return None if table == "case_base" else self._empty_like(table)
-        rows = history.filter(F.col("batch").isin(sorted(allowed))) \
-            .join(touched, KEY, "left_semi")
-        w = Window.partitionBy(*spec.key_columns).orderBy(F.col("batch").desc())
-        latest = rows.withColumn("__r", F.row_number().over(w)).filter("__r = 1") \
-            .drop("__r", "batch")
-        return nan_as_null(latest)
-
-    def _empty_like(self, table: str) -> DataFrame:
-        raise ValueError(f"no batch has delivered {table}")
+    def _latest_rows(self, table: str, touched: DataFrame, batch_id: int) -> DataFrame:
+        """The touched cases' rows of ``table`` as of a batch (NaN as null)."""
+        rows = self.rows[table].read(batch_id, touched)
+        if rows is None:
+            raise ValueError(f"no batch has delivered {table}")
+        return nan_as_null(rows)
 
 
 def apply_batches(spark: SparkSession, root: str, batches: list[dict[str, DataFrame]]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from casegrain.session import scratch_path
-from casegrain.sources.bucketed import BucketedTable
+from casegrain.sources.bucketed import BYTES_CONF, BucketedTable
 
 SCHEMA = "case_id long, week long, amount double"
 
@@ -72,13 +72,42 @@ def test_replaced_keys_without_new_rows_are_dropped(spark):
     assert table.read().columns == ["case_id", "week", "amount"]
 
 
-def test_bucket_count_is_fixed_by_the_first_commit(spark):
+def test_a_changed_setting_does_not_split_keys(spark):
     root = scratch_path(spark, "bucketed-count")
     BucketedTable(spark, root, ["case_id"], buckets=3).upsert(
         1, spark.createDataFrame([(i, 1, float(i)) for i in range(20)], SCHEMA))
     reopened = BucketedTable(spark, root, ["case_id"], buckets=5)
-    assert reopened.buckets == 3
     reopened.upsert(2, spark.createDataFrame([(i, 2, -float(i)) for i in range(10, 30)], SCHEMA))
     got = _rows(reopened.read())
     assert len(got) == 30
     assert all(got[i][1] == (1 if i < 10 else 2) for i in range(30))
+
+
+def test_full_buckets_are_dealt_out_to_more(spark):
+    root = scratch_path(spark, "bucketed-growth")
+    spark.conf.set(BYTES_CONF, "2000")
+    try:
+        table = BucketedTable(spark, root, ["case_id"], buckets=1)
+    finally:
+        spark.conf.unset(BYTES_CONF)
+    expected: dict = {}
+    for version in (1, 2, 3):
+        batch = [(i, version, float(i)) for i in range(900 * (version - 1), 1000 * version)]
+        table.upsert(version, spark.createDataFrame(batch, SCHEMA))
+        expected = _merge(expected, batch)
+        assert _rows(table.read()) == expected
+    used = [n for n in os.listdir(os.path.join(root, "v=3")) if n.startswith("__bucket=")]
+    assert len(used) > 4
+    assert len(_rows(table.read(1))) == 1000
+
+
+def test_rows_of_one_case_share_a_bucket_and_are_read_alone(spark):
+    root = scratch_path(spark, "bucketed-lookup")
+    table = BucketedTable(spark, root, ["case_id", "week"], buckets=6, bucket_by=["case_id"])
+    table.upsert(1, spark.createDataFrame([(i % 30, i // 30, float(i)) for i in range(120)], SCHEMA))
+    table.upsert(2, spark.createDataFrame([(7, 0, -1.0)], SCHEMA))
+    wanted = spark.createDataFrame([(7,), (99,)], "case_id long")
+    found = table.read(having=wanted)
+    assert sorted((r.week, r.amount) for r in found.collect()) == [(0, -1.0), (1, 37.0), (2, 67.0), (3, 97.0)]
+    assert len({os.path.dirname(f) for f in found.inputFiles()}) <= 2
+    assert table.read(0) is None

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from conftest import tables_dir
 
-from casegrain.plans import complete_rows, model_table, screening
+from casegrain.plans import complete_rows, model_table, reports, screening
+from casegrain.sources.tables import SATELLITES
 
 
 def test_written_table_comes_back_sorted_from_many_files(spark, tmp_path):
@@ -26,6 +27,20 @@ def test_a_later_run_leaves_earlier_results_alone(spark):
     assert first.count() == count
 
 
+def test_orphan_rows_are_counted_and_set_aside(spark, tmp_path):
+    spark.createDataFrame([(1,), (2,)], "case_id long").write.parquet(str(tmp_path / "case_base.parquet"))
+    for name in SATELLITES:
+        rows = [(1, 10), (9, 11), (9, 11), (None, 12)] if name == "other_1" else [(2, 10)]
+        spark.createDataFrame(rows, "case_id long, value int").write.parquet(str(tmp_path / f"{name}.parquet"))
+    report = {r.table_name: tuple(r)[1:] for r in
+              reports.orphan_satellite_rows(spark, str(tmp_path), str(tmp_path / "orphans")).collect()}
+    assert report.pop("other_1") == (4, 3, 2)
+    assert len(report) == len(SATELLITES) - 1 and set(report.values()) == {(1, 0, 0)}
+    orphans = spark.read.parquet(str(tmp_path / "orphans")).collect()
+    assert sorted((r.table_name, r.case_id or 0, r.record) for r in orphans) == [
+        ("other_1", 0, '{"value":12}'), *[("other_1", 9, '{"case_id":9,"value":11}')] * 2]
+
+
 def test_complete_rows_read_only_the_tables_they_need(spark):
     plan = complete_rows.complete_rows(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert {f.rsplit("/", 1)[1] for f in complete_rows.complete_rows(spark, tables_dir("sf0.001")).inputFiles()} == {
