@@ -93,13 +93,13 @@ def corrections(first: DataFrame, max_repeats: int) -> DataFrame:
 def assign_positions(docs: DataFrame, size: Column, source_col: str = "source", id_col: str = "doc_id",
                      weights: Sequence[float] = WEIGHTS, schedules: Sequence[Sequence[float]] = SCHEDULES,
                      max_repeats: int = MAX_REPEATS, seed: int = 17,
-                     slices: int = SLICES) -> tuple[DataFrame, dict[str, str]]:
+                     slices: int = SLICES, correct: bool = True) -> tuple[DataFrame, dict[str, str]]:
     """``docs`` with its share in the mix, and the names of the added columns.
 
     Added are ``size``, ``source_size``, ``target``, ``copies`` (how often the mix takes the
     document) and ``positions`` (one training time per copy). A copy is taken if its middle lies
     within the target, which misses it by half a document at most; then one document of each source,
-    the one whose size comes nearest to what is missed, is taken once more or once less. Documents of
+    the one whose size comes nearest to what is missed, is taken once more or once less (unless ``correct`` is false). Documents of
     a null source form a source of their own. A hash of the id orders each source; running totals are
     made in slices of that order, and slice totals are added up first, so no task gets a source.
     """
@@ -126,21 +126,26 @@ def assign_positions(docs: DataFrame, size: Column, source_col: str = "source",
     middle = F.col(new["offset"]) + F.col(new["size"]) / 2
     copies = F.when(whole > 0, F.greatest(F.lit(0), F.least(
         F.lit(max_repeats), F.ceil((target - middle) / whole)))).otherwise(0).cast("int")
-    first = placed.select(copies.alias("copies"), *(F.col(new[n]).alias(n) for n in ("name", "slice", "order", "size", "target", "alone")))
-    changes = corrections(settle(first, "first-copies"), max_repeats).withColumnsRenamed({k: new[k] for k in ("name", "slice", "change")})
-    changed = F.when(F.col(new["order"]) == F.col(new["change"])["order"], F.col(new["change"])["step"]).otherwise(0)
-    placed = placed.join(changes, [new["name"], new["slice"]], "left")
+    if correct:
+        first = placed.select(copies.alias("copies"), *(F.col(new[n]).alias(n) for n in ("name", "slice", "order", "size", "target", "alone")))
+        changes = corrections(settle(first, "first-copies"), max_repeats).withColumnsRenamed({k: new[k] for k in ("name", "slice", "change")})
+        changed = F.when(F.col(new["order"]) == F.col(new["change"])["order"], F.col(new["change"])["step"]).otherwise(0)
+        placed = placed.join(changes, [new["name"], new["slice"]], "left")
+        copies = copies + changed
     share = lambda k: (k * whole + middle) / target
     time = lambda k: F.element_at(F.array(*(_time_at(share(k), s) for s in schedules)), F.col(new["turn"]) + 1)
     positions = F.slice(F.array(*(F.when(F.col(new["copies"]) > k, time(F.lit(k))) for k in range(max_repeats))),
                         F.lit(1), F.col(new["copies"]))
     keep = ("size", "source_size", "target", "copies", "positions")
-    return (placed.withColumn(new["copies"], copies + changed).withColumn(new["positions"], positions)
+    return (placed.withColumn(new["copies"], copies).withColumn(new["positions"], positions)
             .select(*docs.columns, *(new[n] for n in keep))), {n: new[n] for n in keep}
 
 
 def mix(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The training mix: ``docs`` with each document as often as it is taken, sorted by position."""
-    placed, new = assign_positions(docs, word_count(F.col(text_col)), **options)
+    """The training mix: ``docs`` with each document as often as it is taken, sorted by position.
+
+    Sources may miss their targets by half a document: correcting that would read all texts once more.
+    """
+    placed, new = assign_positions(docs, word_count(F.col(text_col)), correct=False, **options)
     at = free_name(placed, "position")
     return (placed.withColumn(at, F.explode(new["positions"])).orderBy(at).select(*docs.columns))
