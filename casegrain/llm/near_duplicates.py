@@ -97,10 +97,10 @@ def within_radius(planes: np.ndarray, prints: np.ndarray, query: np.ndarray, blo
             counters[k], carry = counter ^ carry, counter & carry
         over |= carry
         if bit % 8 == 7:
-            alive = valid & ~_exceeds(counters, over, radius)
-            left = np.flatnonzero(alive)
+            valid = valid & ~_exceeds(counters, over, radius)
+            left = np.flatnonzero(valid)
             if len(left) < len(query):
-                query, block, valid, over = query[left], block[left], alive[left], over[left]
+                query, block, valid, over = query[left], block[left], valid[left], over[left]
                 counters = [c[left] for c in counters]
                 if not len(left):
                     break

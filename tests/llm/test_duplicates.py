@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -65,6 +66,12 @@ def test_bit_sliced_comparison_finds_every_link(radius):
     assert found.tolist() == classes(prints, radius, group)
 
 
+@pytest.mark.parametrize("prints", list(permutations([0x0, 0x1, 0x100000000000001E])))
+def test_pairs_beyond_the_radius_are_not_linked_in_any_order(prints):
+    found = near_duplicates.link_groups(np.zeros(3, int), np.array(prints, "<u8"), 4)
+    assert found.tolist() == classes(list(prints), 4)
+
+
 def test_full_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "PART", 16)
     draw = random.Random(5)
