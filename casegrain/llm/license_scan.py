@@ -6,6 +6,9 @@ must hold one of a template's first few, its prefix; where the first common word
 limits what can follow (positional filter), and a line needs enough words at all (length filter). Only
 what passes is compared in full. Templates are few and short, so they travel with the plan as literals
 and no text is shuffled.
+
+Notices are often wrapped, so passages that cross line breaks are compared as well. A passage is as long
+as the template would be if only ``THRESHOLD`` of its words were the template's.
 """
 
 from __future__ import annotations
@@ -96,14 +99,43 @@ def _template_matches(text: Column, order: Sequence[str], templates: Sequence[tu
     return F.flatten(F.transform(lines, probe)), first
 
 
+def _passage_matches(words: Column, templates: Sequence[tuple[str, str]], threshold: float) -> Column:
+    """``label`` and ``share`` of each template that a passage of a text's ``words`` matches, wherever its lines break.
+
+    Only the template words of the text are kept, with their places. A passage starts at one of them, and
+    is compared in full only if enough of them follow within its length.
+    """
+    vocabulary = sorted({w for t, _ in templates for w in t.split()})
+    literal = lambda words: F.array(*map(F.lit, words))
+    known = F.filter(F.transform(F.split(words, " "), lambda w, k: F.struct(w.alias("word"), k.alias("at"))),
+                     lambda x: x["word"].isin(vocabulary))
+
+    def match(known: Column, text: str, label: str) -> Column:
+        own = sorted(set(text.split()))
+        need, span = math.ceil(threshold * len(own) - 1e-9), math.ceil(len(text.split()) / threshold - 1e-9)
+
+        def common(x: Column, k: Column) -> Column:
+            passage = F.filter(F.slice(known, k + 1, F.lit(span)), lambda y: y["at"] < x["at"] + span)
+            return F.when(F.get(known, k + (need - 1))["at"] < x["at"] + span,
+                          F.size(F.array_intersect(literal(own), F.transform(passage, lambda y: y["word"]))))
+
+        enough = F.size(F.array_intersect(literal(own), F.transform(known, lambda x: x["word"]))) >= need
+        most = F.when(enough, F.array_max(F.transform(known, common)))
+        return F.transform(F.filter(F.array(most), lambda n: n >= need),
+                           lambda n: F.struct(F.lit(label).alias("label"), (n / len(own)).alias("share")))
+
+    # As the element of an array, the known words are found once and not for every use.
+    return F.flatten(F.flatten(F.transform(F.array(known), lambda known: F.array(*(match(known, *t) for t in templates)))))
+
+
 def scan_licenses(docs: DataFrame, text_col: str = "text", phrases: Mapping[str, str] = PHRASES,
                   templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> tuple[DataFrame, dict[str, str]]:
     """``docs`` with the licenses that each text names, and the names of the added columns.
 
     Added are ``n_words``, ``n_base`` (places of all phrases), ``first_word`` and ``last_word`` (their
     smallest and largest start, else null), ``base_labels`` and ``labels`` (sorted, distinct; the latter
-    with those of templates) and ``score`` (the largest share of a template that a line holds, 1 for
-    a phrase, else 0). A null text counts as empty and has no labels.
+    with those of templates) and ``score`` (the largest share of a template that a line or passage holds,
+    1 for a phrase, else 0). A null text counts as empty and has no labels.
     """
     new = {n: free_name(docs, n) for n in ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score",
                                            "words", "places", "matches")}
@@ -112,8 +144,9 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", phrases: Mapping[str,
     spread = docs.withColumn(new["words"], normalised(text))
     order = word_order(spread, templates, new["words"])
     found, first = _template_matches(text, order, templates, threshold)
-    held = F.concat(F.lit(" "), words, F.lit(" ")).rlike(f" (?:{'|'.join(first)}) ")
     nothing = F.array().cast("array<struct<label:string,share:double>>")
+    found = F.concat(found, F.when(F.contains(text, F.lit("\n")), _passage_matches(words, templates, threshold)).otherwise(nothing))
+    held = F.concat(F.lit(" "), words, F.lit(" ")).rlike(f" (?:{'|'.join(first)}) ")
     spread = spread.withColumn(new["places"], F.filter(F.array(*(
         F.when(_phrase_places(words, p).isNotNull(), F.struct(F.lit(label).alias("label"), _phrase_places(words, p).alias("at")))
         for p, label in phrases.items())), lambda p: p.isNotNull()).cast(

@@ -234,3 +234,13 @@ def test_set_similarity_join_equals_comparing_all(spark):
         words = set(lines[row.doc_id].split())
         wanted = {label for t, label in license_scan.TEMPLATES if len(words & set(t.split())) >= 0.8 * len(set(t.split())) - 1e-9}
         assert row[new["labels"]] == ",".join(sorted(wanted))
+
+
+def test_notices_wrapped_over_lines(spark):
+    texts = ["# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files (the \"Software\"), to deal",
+             "/* Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n * are met: */",
+             "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not distributed with this",
+             "Permission is hereby granted, free of charge\n" + "and so on " * 20 + "\nto any person obtaining a copy of this software", "the\n" * 20_000 + "software"]
+    found, new = license_scan.scan_licenses(docs(spark, texts))
+    got = [(r[new["labels"]], r[new["score"]]) for r in found.orderBy("doc_id").collect()]
+    assert got == [("mit", 1.0), ("bsd", 1.0), ("mpl-2.0", 1.0), ("", 0.0), ("", 0.0)]
