@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegrain.llm import bpe, exact_duplicates, jobs, line_quality, mixture, near_duplicates
-from casegrain.llm.text import settle
+from casegrain.llm.text import free_name, settle
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -36,10 +36,24 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return mixture.mix(docs)
 
 
+def written_place() -> Column:
+    """Where a row of a table read from Parquet stood when the table was written, as a key to sort by.
+
+    Spark reads large files first, so a sorted table does not come back in order by itself.
+    """
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("long")
+    return F.struct(number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)\.").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Each document's packed token ids instead of its text, and the ids' number."""
-    coded = bpe.encode_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER))
-    return coded.select("doc_id", "lang", "source", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"))
+    """Each document's packed token ids instead of its text, the ids' number, and its ``position`` in training.
+
+    ``docs`` is read from the files of the mix, whose order gives the position.
+    """
+    at = free_name(docs, "position")
+    coded = bpe.encode_decode(docs.select("*", written_place().alias(at)), os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER))
+    return coded.select("doc_id", "lang", "source", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.col(at).alias("position"))
 
 
 STAGES = [
@@ -52,8 +66,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply all stages to the documents in ``tables``."""
+    """Apply all stages to the documents in ``tables``; the result is in training order."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, tables), name.replace(" ", "-"))
-    return docs
+    return docs.orderBy("position")
