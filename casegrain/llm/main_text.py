@@ -2,7 +2,8 @@
 
 Every paragraph earns points for its length and its commas and passes them to its parent and, halved,
 to its grandparent. A container's points are discounted by the share of its text that lies in links.
-The best container is kept whole, with those siblings that look like parts of the same article.
+The best container, or the article element around it, is kept whole, with those siblings that look like
+parts of the same article.
 """
 
 from __future__ import annotations
@@ -162,7 +163,11 @@ def extract(html: str) -> str:
         every.extend(p for p in node.parts if isinstance(p, Node) and not p.dropped)
         if node.tag in BLOCKS and node.tag != "p" and _score(node) > _score(best):
             best = node
-    kept, least = [best], max(10.0, _score(best) / 5)
+    least, around = max(10.0, _score(best) / 5), best
+    while around and around.tag not in ("article", "main"):
+        around = around.parent
+    best = around or best
+    kept = [best]
     if best.parent:
         alike = lambda n: (n.tag == best.tag and _score(n) >= least) or (
             n.tag == "p" and n.size > 80 and n.linked < n.size / 4) or (n.tag == "h1" and n.size > 0)

@@ -208,6 +208,15 @@ def test_article_without_its_surroundings(spark):
         "Head\n\nFirst, with some words, and an & sign. More text\n\nSecond link part, too.", "", "", "plain & simple"]
 
 
+@pytest.mark.parametrize("tag", ["section", "div"])
+def test_short_parts_of_an_article_stay(tag):
+    long = "".join(f"<p>Part {k}, {'with many words, ' * 12}</p>" for k in range(20))
+    page = (f"<body><nav>Menu</nav><article><h2>Start</h2><ul><li>One<li>Two</ul><{tag}>{long}</{tag}><div class=share>Share</div>"
+            f"<{tag}><h2>More</h2><p>Short end.</p></{tag}><p>Bye.</p></article><footer>Foot</footer>")
+    blocks = main_text.extract(page).split("\n\n")
+    assert blocks[:3] == ["Start", "One", "Two"] and blocks[-3:] == ["More", "Short end.", "Bye."] and len(blocks) == 26
+
+
 @pytest.mark.parametrize("html", ["<", "<p", "</p></b>", "<div>" * 20_000 + "deep", '<a title="open>text', "<!-- never closed", "&#99999999; &amp"])
 def test_broken_markup_never_fails(html):
     assert isinstance(main_text.extract(html), str)
