@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegrain.llm import (bpe, exact_duplicates, host_reputation, license_scan, line_quality, main_text, metric_tree,
-                           mixture, near_duplicates, personal_data)
+from casegrain.llm import (bpe, exact_duplicates, filter_audit, host_reputation, license_scan, line_quality, main_text,
+                           metric_tree, mixture, near_duplicates, personal_data, repeated_passages, source_divergence)
 from casegrain.llm.text import settle, word_count
 
 #: Words in a shingle and differing bits that still link two fingerprints.
@@ -129,3 +129,20 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     """The licenses that each document names."""
     found, new = license_scan.scan_licenses(_table(spark, tables, "documents").select("doc_id", "text"))
     return found.select("doc_id", *(F.col(v).alias(k) for k, v in new.items()))
+
+
+def divergent_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words each overuses."""
+    return source_divergence.source_divergence(_table(spark, tables, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document recurs elsewhere, and a digest of what is left."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    cut, new = repeated_passages.drop_repeated_passages(docs)
+    return cut.select("doc_id", *(F.col(v).alias(k) for k, v in new.items()), F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document filter removes per language, at every place in every order of the filters."""
+    return filter_audit.audit_filters(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
