@@ -23,7 +23,7 @@ from casegrain.llm.text import free_name
 from casegrain.session import ship_package
 
 #: Words in a window, and in the phrases by which windows are found.
-WINDOW, PHRASE = 35, 8
+WINDOW, PHRASE = 35, 5
 #: Bytes of text in a shard of documents, and bytes hashed at a time.
 SHARD, CHUNK = 8 << 20, 1 << 20
 #: An odd random number whose powers weigh the places in a sequence, and random values of the bytes.
