@@ -49,7 +49,7 @@ def feature_auc_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_feature_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """AUC of each feature from value counts rounded to four significant digits."""
+    """AUC of each feature from counts between approximate quantiles of its values."""
     train = assemble(spark, tables_dir, "train").checkpoint(eager=True)
     aucs = binned_roc_auc(long_features(train), "value", LABEL, ["feature"]) \
         .select("feature", F.col("auc").alias("auc_approx"))

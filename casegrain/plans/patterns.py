@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegrain.operators.ordered import grouped_rank, uniform_hash
@@ -29,6 +29,10 @@ BROADCAST_BYTES = 64 << 20
 # Spare negatives kept under a sample's hash threshold: a quarter of the draw plus 64.
 SPARE_FRACTION = 1.25
 SPARE_ROWS = 64
+# Below this estimate, patterns are counted exactly.
+FEW_PATTERNS = 100
+# Rows are stored by how often their hash can be doubled before it reaches 1, up to this many times.
+TOP_LEVEL = 30
 
 
 def with_mask(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
@@ -117,6 +121,11 @@ def pattern_model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
         "covering_negatives", "status", "sample_rows")
 
 
+def hash_level(u: Column) -> Column:
+    """How often ``u`` (0 to 1) can be doubled before it exceeds 1; larger for smaller values."""
+    return F.least(F.coalesce(F.floor(-F.log2(u)), F.lit(TOP_LEVEL)), F.lit(TOP_LEVEL)).cast("int")
+
+
 def draw_samples(train: DataFrame, fitted: DataFrame, seed: int = SEED,
                  group_cols: tuple[str, ...] = ("pattern_mask",),
                  member_filter=None, class_counts: tuple[str, str] | None = None) -> DataFrame:
@@ -130,18 +139,21 @@ def draw_samples(train: DataFrame, fitted: DataFrame, seed: int = SEED,
 
     When ``class_counts`` names ``fitted``'s columns of covering positives and negatives
     (already known from the mask histogram), each model's hash threshold is set before any
-    row is expanded, so only positives and negatives under the threshold are paired with
-    their models: the work follows the sample size, not the covering-set size. Models the
-    threshold leaves short are redrawn from all their covering negatives, so the result is
-    always exact.
+    row is met. Rows are joined by mask and by the size of their hash in powers of two, so a
+    model meets its positives and at most twice the negatives under its threshold: the work
+    follows the sample size, not the covering-set size. Models the threshold leaves short are
+    redrawn from all their covering negatives, so the result is always exact.
     """
     group_cols = list(group_cols)
-    masks = train.select("mask").distinct()
+    level = F.when(F.col(LABEL) == 1, TOP_LEVEL).otherwise(hash_level(F.col("__u")))
     rows = train.select(KEY, LABEL, "mask", *[c for c in ("fold",) if c in train.columns],
-                        uniform_hash(seed, "sample", KEY).alias("__u"))
+                        uniform_hash(seed, "sample", KEY).alias("__u")).withColumn("__level", level)
+    masks = rows.groupBy("mask").agg(F.collect_set("__level").alias("__levels"))
 
-    def expand(pairs: DataFrame) -> DataFrame:
-        members = join_small(rows, pairs, "mask")
+    def expand(pairs: DataFrame, least=F.lit(0)) -> DataFrame:
+        """The rows of each pair's mask from level ``least`` on; only levels that the mask has are joined."""
+        reached = pairs.withColumn("__level", F.explode(F.filter("__levels", lambda x: x >= least))).drop("__levels")
+        members = join_small(rows, reached, ["mask", "__level"])
         return members.filter(member_filter) if member_filter is not None else members
 
     if class_counts is None:
@@ -162,7 +174,7 @@ def draw_samples(train: DataFrame, fitted: DataFrame, seed: int = SEED,
     want = want.withColumn("__thr", threshold).select(*group_cols, "__k", "__thr")
     keyed = covering_pairs(fitted_keys.join(want, group_cols), masks, len(FEATURES)) \
         .checkpoint(eager=True)
-    candidates = expand(keyed).filter((F.col(LABEL) == 1) | (F.col("__u") < F.col("__thr"))) \
+    candidates = expand(keyed, hash_level(F.col("__thr"))).filter((F.col(LABEL) == 1) | (F.col("__u") < F.col("__thr"))) \
         .select(*group_cols, KEY, LABEL, "__u", "__k").checkpoint(eager=True)
     positives = candidates.filter(F.col(LABEL) == 1).select(*group_cols, KEY, LABEL)
     first = candidates.filter(F.col(LABEL) == 0)
@@ -237,7 +249,17 @@ def self_evaluation_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_pattern_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact training-row count and an estimate of the number of distinct patterns."""
-    train = with_mask(assemble(spark, tables_dir, "train"))
-    return train.agg(F.count(F.lit(1)).alias("training_rows"),
-                     F.approx_count_distinct("mask", 0.005).alias("patterns_approx"))
+    """Exact training-row count and an estimate of the number of distinct patterns, exact for few."""
+    return count_patterns(with_mask(assemble(spark, tables_dir, "train")))
+
+
+def count_patterns(train: DataFrame) -> DataFrame:
+    """``training_rows`` and ``patterns_approx`` of rows with a ``mask``.
+
+    The sketch can be off by one for a few dozen patterns, so where it says that few they are counted.
+    """
+    masks = train.select("mask").checkpoint(eager=True)
+    rows, patterns = masks.agg(F.count(F.lit(1)), F.approx_count_distinct("mask", 0.005)).first()
+    if patterns < FEW_PATTERNS:
+        patterns = masks.distinct().count()
+    return train.sparkSession.createDataFrame([(rows, patterns)], "training_rows long, patterns_approx long")

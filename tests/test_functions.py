@@ -138,3 +138,12 @@ def test_uniform_hash_in_unit_interval(spark):
     assert all(0 <= v < 1 for v in values)
     assert abs(sum(values) / len(values) - 0.5) < 0.05
     assert not math.isnan(values[0])
+
+
+@pytest.mark.parametrize("start,step", [(1_000_000, 1), (0, 1e-12), (-3, 0.01)])
+def test_binned_auc_of_closely_spaced_values(spark, start, step):
+    rows = [(1, start + step * k, int(k >= 150 or k % 50 == 0)) for k in range(300)] + [(2, 5.0, k % 2) for k in range(9)] + [(3, 1.0, 1)]
+    df = spark.createDataFrame([(g, float(v), t) for g, v, t in rows], "g int, v double, target int")
+    exact = {r.g: r.auc for r in roc_auc(df, "v", "target", ["g"]).collect()}
+    for r in binned_roc_auc(df, "v", "target", ["g"]).collect():
+        assert r.auc == exact[r.g] if exact[r.g] is None else abs(r.auc - exact[r.g]) <= 0.01

@@ -128,3 +128,26 @@ def test_known_counts_and_redraws_give_the_same_sample(spark, sf001):
         assert rows(counted) == rows(known) == rows(redrawn)
     finally:
         patterns.SPARE_FRACTION, patterns.SPARE_ROWS = old
+
+
+def test_sampling_meets_few_rows_above_the_threshold(spark, monkeypatch):
+    """A mask with 20,000 negatives and four positives needs 28 of them; the join yields a few dozen."""
+    train = _tiny_train(spark, 4, 20_000)
+    fitted = spark.createDataFrame([(1, 4, 20_000)], "pattern_mask long, p long, n long")
+    met, join = [], patterns.join_small
+
+    def counted(*args):
+        met.append(join(*args))
+        return met[-1]
+
+    monkeypatch.setattr(patterns, "join_small", counted)
+    assert patterns.draw_samples(train, fitted, class_counts=("p", "n")).count() == 32
+    assert met[0].count() < 4 + 4 * (28 * patterns.SPARE_FRACTION + patterns.SPARE_ROWS)
+
+
+@pytest.mark.parametrize("size", [1, 49, 2000])
+def test_few_patterns_are_counted_exactly(spark, size):
+    for start in (0, 7919):
+        row = patterns.count_patterns(spark.range(start, start + 2 * size).selectExpr(f"id % {size} + {start} mask")).first()
+        assert row.training_rows == 2 * size
+        assert row.patterns_approx == size if size < 50 else abs(row.patterns_approx - size) <= 0.02 * size
