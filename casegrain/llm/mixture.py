@@ -23,6 +23,8 @@ SCHEDULES = ((1.5, 1.0, 0.5), (1.0, 1.0, 1.0), (0.5, 1.0, 1.5))
 MAX_REPEATS = 3
 #: Slices of the shuffled order in which running totals are made, per source.
 SLICES = 1024
+#: Documents of each source that are taken once more or less to meet its target.
+CORRECTED = 2
 
 
 def _name_key(source: str) -> Column:
@@ -93,15 +95,15 @@ def corrections(first: DataFrame, max_repeats: int) -> DataFrame:
 def assign_positions(docs: DataFrame, size: Column, source_col: str = "source", id_col: str = "doc_id",
                      weights: Sequence[float] = WEIGHTS, schedules: Sequence[Sequence[float]] = SCHEDULES,
                      max_repeats: int = MAX_REPEATS, seed: int = 17,
-                     slices: int = SLICES, correct: bool = True) -> tuple[DataFrame, dict[str, str]]:
+                     slices: int = SLICES) -> tuple[DataFrame, dict[str, str]]:
     """``docs`` with its share in the mix, and the names of the added columns.
 
     Added are ``size``, ``source_size``, ``target``, ``copies`` (how often the mix takes the
     document) and ``positions`` (one training time per copy). A copy is taken if its middle lies
-    within the target, which misses it by half a document at most; then one document of each source,
-    the one whose size comes nearest to what is missed, is taken once more or once less (unless ``correct`` is false). Documents of
-    a null source form a source of their own. A hash of the id orders each source; running totals are
-    made in slices of that order, and slice totals are added up first, so no task gets a source.
+    within the target, which misses it by half a document at most; then ``CORRECTED`` times the document of
+    each source whose size comes nearest to what is missed is taken once more or once less. Documents of a null source form a source of their own. A hash of the id
+    orders each source; running totals are made in slices of that order, and slice totals are added up
+    first, so no task gets a source. ``docs`` is written out on the way, so join long texts afterwards.
     """
     new = {n: free_name(docs, n) for n in ("size", "source_size", "target", "copies", "positions",
                                            "name", "slice", "order", "offset", "turn", "alone", "change")}
@@ -126,26 +128,34 @@ def assign_positions(docs: DataFrame, size: Column, source_col: str = "source",
     middle = F.col(new["offset"]) + F.col(new["size"]) / 2
     copies = F.when(whole > 0, F.greatest(F.lit(0), F.least(
         F.lit(max_repeats), F.ceil((target - middle) / whole)))).otherwise(0).cast("int")
-    if correct:
-        first = placed.select(copies.alias("copies"), *(F.col(new[n]).alias(n) for n in ("name", "slice", "order", "size", "target", "alone")))
-        changes = corrections(settle(first, "first-copies"), max_repeats).withColumnsRenamed({k: new[k] for k in ("name", "slice", "change")})
+    placed = placed.withColumn(new["copies"], copies)
+    for _ in range(CORRECTED):
+        placed = settle(placed, "copies")
+        first = placed.select(*(F.col(new[n]).alias(n) for n in ("name", "slice", "order", "size", "target", "copies", "alone")))
+        changes = corrections(first, max_repeats).withColumnsRenamed({k: new[k] for k in ("name", "slice", "change")})
         changed = F.when(F.col(new["order"]) == F.col(new["change"])["order"], F.col(new["change"])["step"]).otherwise(0)
-        placed = placed.join(changes, [new["name"], new["slice"]], "left")
-        copies = copies + changed
+        placed = (placed.join(changes, [new["name"], new["slice"]], "left")
+                  .withColumn(new["copies"], F.col(new["copies"]) + changed).drop(new["change"]))
     share = lambda k: (k * whole + middle) / target
     time = lambda k: F.element_at(F.array(*(_time_at(share(k), s) for s in schedules)), F.col(new["turn"]) + 1)
-    positions = F.slice(F.array(*(F.when(F.col(new["copies"]) > k, time(F.lit(k))) for k in range(max_repeats))),
-                        F.lit(1), F.col(new["copies"]))
+    # One expression for all copies: several would grow beyond what Spark compiles.
+    positions = F.transform(F.slice(F.array(*map(F.lit, range(max_repeats))), F.lit(1), F.col(new["copies"])), time)
     keep = ("size", "source_size", "target", "copies", "positions")
-    return (placed.withColumn(new["copies"], copies).withColumn(new["positions"], positions)
+    return (placed.withColumn(new["positions"], positions)
             .select(*docs.columns, *(new[n] for n in keep))), {n: new[n] for n in keep}
 
 
-def mix(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The training mix: ``docs`` with each document as often as it is taken, sorted by position.
+def mix(docs: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id", **options) -> tuple[DataFrame, str]:
+    """The training mix: ``docs`` with each document as often as it is taken, by position, and that column's name.
 
-    Sources may miss their targets by half a document: correcting that would read all texts once more.
+    Places are found from ids, sources and word counts alone; then the texts are joined once. A null text
+    counts as empty. Rows that are equal in id, source and text share their places.
     """
-    placed, new = assign_positions(docs, word_count(F.col(text_col)), correct=False, **options)
-    at = free_name(placed, "position")
-    return (placed.withColumn(at, F.explode(new["positions"])).orderBy(at).select(*docs.columns))
+    at = free_name(docs, "position")
+    keys = {free_name(docs, n): of(F.isnull(source_col), F.col(id_col), F.col(source_col), F.col(text_col))
+            for n, of in (("row_key", F.xxhash64), ("row_check", F.hash))}
+    keyed = docs.withColumns(keys)
+    sizes = settle(keyed.groupBy(*keys).agg(F.first(source_col).alias("source"), F.sum(word_count(F.col(text_col))).alias("words")), "word-counts")
+    placed, new = assign_positions(sizes, F.col("words"), "source", next(iter(keys)), **options)
+    places = placed.select(*keys, F.explode(new["positions"]).alias(at))
+    return keyed.join(settle(places, "places"), list(keys)).select(*docs.columns, at).orderBy(at), at

@@ -8,52 +8,47 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegrain.llm import bpe, exact_duplicates, jobs, line_quality, mixture, near_duplicates
-from casegrain.llm.text import free_name, settle
+from casegrain.llm.text import settle
+
+#: When in training, from 0 to 1, a document of the mix is seen.
+POSITION = "position"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that the quality classifier accepts, trained on the labels in ``tables``."""
+    """Documents that the quality classifier accepts, trained on the labels in ``tables``. Empty texts are scored too."""
     scored, score = line_quality.score(docs, line_quality.train(docs, spark.read.parquet(f"{tables}/labels.parquet")))
     return scored.where(F.col(score) >= jobs.GOOD).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts; null and empty texts are equal."""
     return exact_duplicates.drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; texts without words form one group."""
     return near_duplicates.drop_near_duplicates(docs, **jobs.SIMHASH)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The training mix: documents in order, as often as their source's target asks for."""
-    return mixture.mix(docs)
-
-
-def written_place() -> Column:
-    """Where a row of a table read from Parquet stood when the table was written, as a key to sort by.
+    """The training mix: documents as often as their source's target asks for, with their ``position`` from 0 to 1.
 
-    Spark reads large files first, so a sorted table does not come back in order by itself.
+    Null and empty texts count no words. A column that is called position already is replaced.
     """
-    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("long")
-    return F.struct(number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)\.").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return mixture.mix(docs.drop(POSITION))[0]
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Each document's packed token ids instead of its text, the ids' number, and its ``position`` in training.
+    """Each document's id, language and source with its packed token ids, their number and its position in training.
 
-    ``docs`` is read from the files of the mix, whose order gives the position.
+    The text and all other columns end here. A null or empty text has no tokens.
     """
-    at = free_name(docs, "position")
-    coded = bpe.encode_decode(docs.select("*", written_place().alias(at)), os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER))
-    return coded.select("doc_id", "lang", "source", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                        F.col(at).alias("position"))
+    coded = bpe.encode_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER))
+    return coded.select("doc_id", "lang", "source", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), POSITION)
 
 
 STAGES = [
@@ -70,4 +65,4 @@ def run(spark: SparkSession, tables: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, tables), name.replace(" ", "-"))
-    return docs.orderBy("position")
+    return docs.orderBy(POSITION)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import struct
+import time
 
 import numpy as np
 import pytest
@@ -68,9 +70,28 @@ def test_time_inverts_the_integral_of_the_schedule(spark):
 
 
 def test_mix_of_odd_tables(spark):
-    mixed = mixture.mix(docs(spark, ["a b c", None, "", "d " * 50_000]))
-    assert mixed.columns == [c.split()[0] for c in DOCS.split(", ")]
-    assert mixture.mix(docs(spark, [None])).count() == 0 == mixture.mix(docs(spark, [])).count()
+    rows = docs(spark, ["a b c", None, "", "d " * 50_000]).withColumn("position", F.lit("own"))
+    mixed, at = mixture.mix(rows.union(rows.limit(1)))
+    assert mixed.columns == [*rows.columns, "_position"] and at == "_position"
+    assert mixture.mix(docs(spark, [None]))[0].count() == 0 == mixture.mix(docs(spark, []))[0].count()
+
+
+def test_the_mix_of_whole_texts_meets_every_target(spark):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    words = F.size(F.expr("filter(split(text, '[ \\\\t-\\\\r]+'), w -> w <> '')"))
+    mixed, at = mixture.mix(table)
+    taken = {r[0]: r[1] for r in mixed.groupBy("source").agg(F.sum(words)).collect()}
+    own = {r[0]: r[1] for r in table.groupBy("source").agg(F.sum(words)).collect()}
+    weights = dict(zip(sorted(own), [1, 2, 3] * len(own), strict=False))
+    targets, left = {}, dict(weights)
+    while left:
+        unit = (sum(own.values()) - sum(targets.values())) / sum(left.values())
+        full = {s: 3 * own[s] for s, w in left.items() if w * unit > 3 * own[s]}
+        targets |= full or {s: w * unit for s, w in left.items()}
+        left = {s: w for s, w in left.items() if s not in full} if full else {}
+    assert all(abs(taken[s] - t) <= 0.01 * t for s, t in targets.items())
+    places = [r[0] for r in mixed.select(at).collect()]
+    assert places == sorted(places) and 0 <= places[0] and places[-1] <= 1
 
 
 # --- byte-pair encoding
@@ -151,6 +172,46 @@ def test_reliable_labelers_outvote_a_random_one():
     assert chance[1, 1, -1] > 0.9 and chance[-1, -1, 1] < 0.1
 
 
+def test_base_spans_equal_a_plain_search(spark):
+    """Patterns without possessive repetition or lookbehind, on made-up text full of near misses."""
+    draw = random.Random(6)
+    pieces = ["a@b.co", "x.y+1@m-1.org.uk", "@", "1.2.3.4", "10.0.0.256", "4111 1111 1111 1111", "4111111111111112", "+1 (202) 555-0147", "+44", "é", " ", "\n", ".", "-", "7", "00", "(", ")", "+"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 60))) for _ in range(400)]
+
+    def luhn(digits: str) -> bool:
+        return sum(int(d) if k % 2 == 0 else sum(map(int, str(2 * int(d)))) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+    plain = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(re.sub(r"\D", "", m)) <= 19 and luhn(re.sub(r"\D", "", m))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub(r"\D", "", m)) <= 15)}
+    wanted = [[(k, m[0]) for _, _, k, m in sorted((m.start(), place, k, m) for place, (k, (p, good)) in enumerate(plain.items())
+                                                  for m in re.finditer(p, t) if good(m[0]))] for t in texts]
+    assert found_spans(spark, texts) == wanted
+
+
+def test_secrets_are_found_and_checksums_are_not(spark):
+    # The values are made up for this test.
+    secret = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    texts = [f'word token = "{secret}" word', f"api_key: '{secret[:32]}'", f'sha1 = "{secret}"', 'title = "a-perfectly-normal-title"', 'href="https"'] * 20
+    found, new = personal_data.find_personal_data(docs(spark, texts))
+    got = [[texts[r.doc_id][s["start"]:s["end"]] for s in r[new["spans"]]] for r in found.orderBy("doc_id").collect()]
+    assert got == [[secret], [secret[:32]], [], [], []] * 20
+
+
+def test_many_matches_take_time_in_proportion(spark):
+    # Addresses and numbers are made up.
+    def seconds(n: int) -> float:
+        text = " ".join(f"user{k}@mail.example.org (212) 634-{k % 10_000:04d}" for k in range(n))
+        start = time.monotonic()
+        found, new = personal_data.find_personal_data(docs(spark, [text]))
+        assert [len(r[new["base"]]) for r in found.collect()] == [n]
+        return time.monotonic() - start
+
+    seconds(10)
+    assert seconds(20_000) < 10 * max(1, seconds(4000))
+
+
 # --- urls
 
 
@@ -222,6 +283,16 @@ def test_broken_markup_never_fails(html):
     assert isinstance(main_text.extract(html), str)
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content with-sidebar"><article>{}</article></div>', '<div class="has-sidebar">{}</div>', "<form action=x><div>{}</div></form>",
+    '<div class="page-sidebar-wrapper"><article>{}</article></div>', '<article>{}<article class="comment"><p>Nice, very nice.</p></article></article>',
+    "<article>{}</article><p>We use cookies, and more of them, for all that you do here, always and everywhere, whatever you say.</p>",
+    '<main>{}</main><div class="comments">' + "<p>Nice, very nice.</p>" * 500 + "</div>"])
+def test_articles_are_whole_whatever_stands_around(page):
+    body = "<h2 id=side-effects>Side effects</h2>" + "<p>Some words, of an article.</p>" * 20 + '<h2 id="related-work" class="menu">Related work</h2>'
+    assert main_text.extract(page.format(body)).split("\n\n") == ["Side effects", *["Some words, of an article."] * 20, "Related work"]
+
+
 # --- licenses
 
 
@@ -234,15 +305,34 @@ def test_phrases_and_templates(spark):
                    (0, 0, None, None, "", ""), (0, 0, None, None, "", ""), (50_002, 1, 50_000, 50_000, "mit", "mit")]
 
 
-def test_set_similarity_join_equals_comparing_all(spark):
+def test_set_similarity_join_equals_comparing_all_blocks(spark):
     draw = random.Random(8)
-    vocabulary = sorted({w for t, _ in license_scan.TEMPLATES for w in t.split()})
-    lines = [" ".join(w for w in draw.choice(license_scan.TEMPLATES)[0].split() if draw.random() < 0.85) + " " + draw.choice(vocabulary) for _ in range(300)]
-    found, new = license_scan.scan_licenses(docs(spark, lines), phrases={})
-    for row in found.collect():
-        words = set(lines[row.doc_id].split())
-        wanted = {label for t, label in license_scan.TEMPLATES if len(words & set(t.split())) >= 0.8 * len(set(t.split())) - 1e-9}
-        assert row[new["labels"]] == ",".join(sorted(wanted))
+    vocabulary = sorted({w for t, *_ in license_scan.TEMPLATES for w in t.split()})
+    texts = []
+    for _ in range(300):
+        notice = [w for w in draw.choice(license_scan.TEMPLATES)[0].split() if draw.random() < 0.92]
+        for _ in range(draw.choice([0, 0, 3, 12])):
+            notice.insert(draw.randint(0, len(notice)), draw.choice(["other", *vocabulary]))
+        texts.append(" ".join(draw.choices(["far", "away", "the"], k=draw.randint(0, 30)) + notice))
+    found, new = license_scan.scan_licenses(docs(spark, texts), phrases={})
+
+    def matches(words: list[str], template: str, _: str, names: str, others: str) -> bool:
+        own, span = set(template.split()), -int(-len(template.split()) / 0.8 // 1)
+        blocks = [set(words[k:k + span]) for k in range(len(words)) if words[k] in own]
+        return any(len(b & own) >= 0.8 * len(own) - 1e-9 and set(names.split()) <= b and not set(others.split()) & b for b in blocks)
+
+    wanted = [",".join(sorted({t[1] for t in license_scan.TEMPLATES if matches(text.split(), *t)})) for text in texts]
+    assert [r[new["labels"]] for r in found.orderBy("doc_id").collect()] == wanted
+    assert len(set(wanted)) > 8
+
+
+def test_sentences_that_only_look_like_notices(spark):
+    texts = ["Released under the GPL license", "Released under the BSD license", "The report, released on Monday, says the driver's license system is under review",
+             "The MIT report, released on Monday after a long delay, says the driver's license system is under review", "Licensed under CC BY 4.0",
+             "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+             "This work is licensed under a Creative Commons Attribution 4.0 International License", "Released under the MIT license"]
+    found, new = license_scan.scan_licenses(docs(spark, texts))
+    assert [r[new["labels"]] for r in found.orderBy("doc_id").collect()] == ["", "", "", "", "cc-by", "cc-by-nc-4.0", "cc-by-4.0", "mit"]
 
 
 def test_notices_wrapped_over_lines(spark):

@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
-def test_token_ids_come_in_training_order(spark, tmp_path, monkeypatch):
-    # Later files are larger, and Spark reads large files first.
-    rows = [(997 * k % 1000, " ".join(str(k * j) for j in range(k)), "en", "a", k) for k in range(200)]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, place int").write.parquet(f"{tmp_path}/documents.parquet")
-    mix = lambda spark, docs, tables: docs.repartitionByRange(6, "place").sortWithinPartitions("place").drop("place")
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [("source mixture", mix), ("token ids", corpus_pipeline.encode)])
+def test_all_stages_from_documents_to_token_ids(spark, tmp_path):
+    """Every fourth text is junk and labelled so; the good ones hold a copy and a near copy."""
+    draw = random.Random(5)
+    vocabulary = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 9))) for _ in range(3000)]
+    good = lambda: " ".join(draw.choices(vocabulary, k=200)).capitalize() + "."
+    rows = [(k, good() if k % 4 else "### $$$ " * draw.randint(20, 60), "en", draw.choice(["a", "b", None]), k) for k in range(300)]
+    long = " ".join(draw.choices(vocabulary, k=3000))
+    rows += [(300, rows[1][1].upper(), "en", "a", 0), (301, long, "en", "a", 0), (302, f"{long} end", "en", "a", 0), (303, None, None, "b", 0), (304, "", "en", "b", 0)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(k, int(k % 4 > 0), 0) for k in range(300)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert [r.doc_id for r in found] == [r[0] for r in rows]
+    ids = {r.doc_id for r in found}
+    assert found and not any(k % 4 == 0 for k in ids if k < 300)
+    assert 1 not in ids and not {301, 302} <= ids
     assert [r.position for r in found] == sorted(r.position for r in found)
+    assert all(len(r.token_ids) == 4 * r.n_tokens for r in found)
+    assert set(corpus_pipeline.run(spark, str(tmp_path)).collect()) == set(found)
+
+
+def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
