@@ -70,13 +70,12 @@ def token_digests(spark: SparkSession, tables: str, tokenizer_file: str | None =
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """How much personal data of each kind a document holds, and where."""
     found, new = personal_data.find_personal_data(_table(spark, tables, "documents").select("doc_id", "text"))
-    kinds = list(personal_data.PATTERNS)
-    names = F.array(*map(F.lit, kinds))
+    names = F.array(*map(F.lit, personal_data.KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", F.get(names, s["place"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
     base, spans = F.col(new["base"]), F.col(new["spans"])
     count = lambda place: F.size(F.filter(base, lambda s: s["place"] == place)).cast("long")
-    counts = [count(place).alias(f"n_{kind}") for place, kind in enumerate(kinds)]
+    counts = [count(place).alias(f"n_{kind}") for place, kind in enumerate(personal_data.PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
 
 

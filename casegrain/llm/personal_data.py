@@ -6,12 +6,15 @@ form, a gazetteer of known beginnings, and the words around it. Expectation-maxi
 how often the votes agree how reliable each labeler is. Its posteriors train the final classifier, a naive
 Bayes model over features of the span itself, which decides on the proposals. Votes and features take few
 values, so all that reaches the driver is one count per combination of them.
+
+Every step takes time in proportion to a text's length and matches, or nearly so: places are running sums,
+and overlaps are found by bisection.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,22 +30,33 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Looser forms: numbers without a country code, and addresses written out to escape harvesters.
+#: All kinds; secrets have no fixed form and are only ever proposed.
+KINDS = (*PATTERNS, "secret")
+#: Looser forms: numbers without a country code, addresses written out to escape harvesters, and long
+#: values without spaces that a name is set to.
 PROPOSALS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+ ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}+(?:(?:\.| ?[\[(]dot[\])] ?)[A-Za-z0-9-]{1,63}+){1,5}+",
     "phone": r"(?<![0-9+().-])(?<![0-9+)] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])",
+    "secret": r"(?<=[=:] {0,2}[\"'])[A-Za-z0-9+/_.=-]{16,512}+(?=[\"'])",
 }
 #: Words before a span that speak for each kind, and words that speak against all.
 CONTEXT = {
     "email": r"\b(?:e-?mail|mail|contact|write|reach|address)\b",
     "phone": r"\b(?:phone|tel|telephone|call|mobile|cell|fax|contact|reach|dial)\b",
+    "secret": r"(?:token|secret|passw(?:or)?d|pwd|api_?-?key|access_?-?key|private_?-?key|credentials?|auth|bearer)[\"']? {0,2}[=:] {0,2}[\"']?$",
 }
-AGAINST = r"\b(?:order|invoice|isbn|issn|version|part|serial|ticket|article|page|item|ref|sku)\b"
+AGAINST = r"\b(?:order|invoice|isbn|issn|version|part|serial|ticket|article|page|item|ref|sku|sha\d*|md5|commit|checksum|digest|etag|class|href|src|url|file|path)\b"
 #: Area codes that are never given out, by their first digits, and well-known endings of mail domains.
 NO_AREA = r"^\(?(?:0|1|[2-9]11|555)"
 MAIL_ENDINGS = r"(?i)(?:com|org|net|edu|gov|io|de|fr|es|uk|info)$"
+#: Beginnings that some services give their keys.
+SECRET_FORMS = r"^(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w+|xox[a-z]-.+|eyJ.+)$"
+#: Names of values that look like keys but are public.
+PUBLIC_NAMES = r"\b(?:sha\d*|md5|commit|checksum|digest|etag|hash|class|href|src|url|id|title|name)[\"']? {0,2}[=:]"
 #: Characters before a span that count as its surroundings.
 BEFORE = 40
+#: Numbers added up in a row before their sums are joined.
+RUN = 256
 ROUNDS = 50
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -66,22 +80,44 @@ def _valid(kind: str, match: Column) -> Column:
             "card": F.when(count.between(12, 19), _luhn(_digits(match))).otherwise(False), "phone": count.between(9, 15)}[kind]
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _before(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each of some whole numbers, the combination (by ``add``, from 0) of all numbers before it.
+
+    An array that grows by one element at a time is copied each time, so only short runs do.
+    """
+    def scan(start: Column, run: Column) -> Column:
+        none = F.struct(start.alias("sum"), F.array().cast("array<int>").alias("found"))
+        return F.aggregate(run, none, lambda done, x: F.struct(
+            add(done["sum"], x).alias("sum"), F.concat(done["found"], F.array(done["sum"])).alias("found")))["found"]
+
+    runs = lambda v: F.transform(F.sequence(F.lit(0), (F.size(v) / RUN).cast("int")), lambda k: F.slice(v, k * RUN + 1, F.lit(RUN)))
+    zero = F.lit(0)
+    return _with(values, lambda v: _with(runs(v), lambda parts: _with(
+        scan(zero, F.transform(parts, lambda part: F.aggregate(part, zero, add))),
+        lambda starts: F.flatten(F.transform(parts, lambda part, k: scan(F.get(starts, k), part))))))
+
+
 def _places(text: Column, pattern: str) -> Column:
-    """Every match of ``pattern`` with its ``start`` and ``end`` in code points.
+    """Every match of ``pattern``, its ``start`` and ``end`` in code points, and the text right ``before`` it.
 
     The text between matches comes from splitting at them; lengths add up to places.
     """
-    matches, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    empty = F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
 
-    def add(done: Column, i: Column) -> Column:
-        start = done["at"] + F.char_length(F.get(between, i))
-        end = start + F.char_length(F.get(matches, i))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), F.get(matches, i).alias("match")))).alias("found"))
+    def place(found: Column) -> Column:
+        gap = lambda k: F.get(found["between"], k)
+        lengths = F.transform(found["matches"], lambda m, k: F.char_length(gap(k)) + F.char_length(m))
+        return _with(_before(lengths, lambda a, x: a + x), lambda ends: F.transform(found["matches"], lambda m, k: _with(
+            F.get(ends, k) + F.char_length(gap(k)), lambda start: F.struct(
+                start.alias("start"), (start + F.char_length(m)).alias("end"), m.alias("match"), F.right(gap(k), F.lit(BEFORE)).alias("before")))))
 
-    return F.when(text.rlike(pattern), F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), F.struct(
-        F.lit(0).alias("at"), empty.alias("found")), add)["found"]).otherwise(empty)
+    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"), F.split(text, pattern, -1).alias("between"))
+    return F.when(text.rlike(pattern), _with(found, place)).otherwise(empty)
 
 
 def base_spans(text: Column) -> Column:
@@ -97,29 +133,42 @@ def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, 1).when(no, -1).otherwise(0)
 
 
+def _apart(spans: Column, base: Column) -> Column:
+    """Those of ``spans`` that touch none of the sorted ``base`` spans."""
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(28))))
+
+    def free(m: Column, reach: Column) -> Column:
+        # Base spans that begin before m ends; none of them may reach beyond m's start.
+        ahead = F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(base, n + step - 1)["start"] < m["end"], n + step).otherwise(n))
+        return F.get(reach, ahead) <= m["start"]
+
+    ends = F.concat(F.transform(base, lambda b: b["end"]), F.array(F.lit(0)))
+    return F.when(F.size(spans) > 0, _with(_before(ends, lambda a, x: F.greatest(a, x)), lambda reach: F.filter(spans, lambda m: free(m, reach)))).otherwise(spans)
+
+
 def proposals(text: Column, base: Column) -> Column:
     """Loose matches that touch no base span, with the labelers' votes and the span's own features."""
     def proposed(kind: str, pattern: str) -> Column:
         def judge(m: Column) -> Column:
-            start = F.greatest(m["start"] - BEFORE, F.lit(0))
-            before = ascii_lower(F.substring(text, start + 1, m["start"] - start))
-            match = m["match"]
+            before, match = ascii_lower(m["before"]), m["match"]
             if kind == "phone":
                 form = _vote(match.rlike(r"^\([0-9]{3}\) |^([0-9]{3})([.-])[0-9]{3}\2"), match.rlike(r"^[0-9]{3} "))
                 known = _vote(F.lit(False), match.rlike(NO_AREA))
-            else:
+            elif kind == "email":
                 form = _vote(match.rlike(r"[\[(]dot[\])]"), match.rlike(r"\.[0-9]+$"))
                 known = _vote(match.rlike(MAIL_ENDINGS), F.lit(False))
+            else:
+                form = _vote(match.rlike(r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_=-]{20,}$"), match.rlike(r"^[A-Za-z]+$|^[0-9.]+$|^[a-z]+([-_./][a-z]+)+$"))
+                known = _vote(match.rlike(SECRET_FORMS) | before.rlike(CONTEXT[kind]), before.rlike(PUBLIC_NAMES) | match.rlike(r"(?i)example|xxxx|your|changeme"))
             context = _vote(before.rlike(CONTEXT[kind]), before.rlike(AGAINST))
             features = F.array(
                 F.concat(F.lit(f"{kind} mark "), F.regexp_extract(match, r"([\[( .-])", 1)),
                 F.concat(F.lit(f"{kind} before "), F.when(before.rlike(r"[:=]\s*$"), "colon").when(before.rlike(r"[a-z]\s*$"), "word").otherwise("other")),
                 F.concat(F.lit(f"{kind} cue "), context.cast("string")))
-            return F.struct(m["start"].alias("start"), F.lit(list(PATTERNS).index(kind)).alias("place"), m["end"].alias("end"),
+            return F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("place"), m["end"].alias("end"),
                             F.array(form, known, context).alias("votes"), features.alias("features"))
 
-        free = F.filter(_places(text, pattern), lambda m: ~F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-        return F.transform(free, judge)
+        return F.transform(_apart(_places(text, pattern), base), judge)
 
     return F.concat(*(proposed(kind, pattern) for kind, pattern in PROPOSALS.items()))
 
@@ -176,7 +225,7 @@ def _accepted(proposal: Column, prior: float, weights: Mapping[str, float]) -> C
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, dict[str, str]]:
     """``docs`` without their text but with the personal data found in it, and the added columns' names.
 
-    Added are ``base`` and ``spans``: arrays of ``start``, ``place`` (of the kind in ``PATTERNS``) and
+    Added are ``base`` and ``spans``: arrays of ``start``, ``place`` (of the kind in ``KINDS``) and
     ``end``, in code points and sorted. ``spans`` holds the base spans and accepted proposals. A null
     text counts as empty and has none.
     """
