@@ -2,8 +2,11 @@
 
 Every paragraph earns points for its length and its commas and passes them to its parent and, halved,
 to its grandparent. A container's points are discounted by the share of its text that lies in links.
-The best container, or the article element around it, is kept whole, with those siblings that look like
-parts of the same article.
+The best container is kept with those siblings that look like parts of the same article. If an article
+element stands around it, that element is kept whole instead.
+
+Names such as "sidebar" mark parts that don't belong to the article, unless such a part holds the article and
+most of the page's text: then it is a wrapper around everything.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from casegrain.llm.text import free_name
 from casegrain.session import ship_package
 
 #: Elements whose whole content is no article text.
-DROPPED = frozenset("""nav header footer aside form script style noscript template iframe object svg canvas
+DROPPED = frozenset("""nav header footer aside script style noscript template iframe object svg canvas
     button select textarea input dialog menu head audio video map""".split())
 #: Elements that hold raw text up to their own end tag.
 RAW = frozenset("script style textarea title noscript iframe xmp".split())
@@ -29,23 +32,30 @@ BLOCKS = frozenset("""address article blockquote body caption center dd details
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Blocks that end an open paragraph.
 SAME = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
-#: Words in a class, id or role that mark menus, adverts, notices, side columns and reader comments.
-UNWANTED = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Names (classes, ids, roles) of menus, adverts, notices and side columns: these words alone or joined to
+#: others by hyphens. What a page is said to have or lack is no name of a part.
+UNWANTED = re.compile(r"""(?:^|\s)(?!(?:with|has|have|no|without|is|show|hide)[_-])(?:[^\s_-]+[_-]+)*(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|
     nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|aside|widget|related|recommended|share|sharing|social|
-    comments?|commentlist|disqus|replies|respond|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscribe|signup|
+    cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscribe|signup|
     login|search|masthead|header|footer|copyright|pagination|pager|complementary|contentinfo)(?=$|[\s_-])""", re.I | re.X)
+#: Names of reader comments, which go however long they are.
+COMMENTS = re.compile(r"(?:^|\s)(?!(?:with|has|have|no|without|is|show|hide)[_-])(?:[^\s_-]+[_-]+)*(?:comments?|commentlist|disqus|replies|reply|respond)(?=$|[\s_-])", re.I)
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)(?:>|$)", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=\s|=|/|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 
 
 class Node:
-    """An element: its place in the tree, its text so far, and its points."""
+    """An element: its place in the tree, its text so far, and its points.
+
+    ``dropped`` parts don't count; ``doubtful`` ones only if they hold most of the text.
+    """
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "parts", "dropped", "doubtful", "points", "size", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, doubtful: bool = False):
+        self.tag, self.parent, self.dropped, self.doubtful = tag, parent, dropped, doubtful
         self.parts: list[str | Node] = []
         self.points, self.size, self.linked = 0.0, 0, 0
 
@@ -78,11 +88,10 @@ def parse(html: str) -> Node:
             if up.parent and up.tag in closing:
                 node = up.parent
         attributes = found[3]
-        names = " ".join(n.strip("\"'") for n in NAMES.findall(attributes)) if "=" in attributes else ""
-        dropped = node.dropped or tag in DROPPED or bool(
-            names and tag not in ("html", "body", "article", "main") and UNWANTED.search(names)) or bool(
-            attributes and HIDDEN.search(attributes))
-        child = Node(tag, node, dropped)
+        names = " ".join(n.strip("\"'") for n in NAMES.findall(attributes)) if "=" in attributes and tag not in HEADINGS else ""
+        named = names and tag not in ("html", "body")
+        child = Node(tag, node, bool(tag in DROPPED or named and COMMENTS.search(names) or attributes and HIDDEN.search(attributes)),
+                     bool(tag == "form" or named and UNWANTED.search(names)))
         node.parts.append(child)
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
@@ -93,6 +102,24 @@ def parse(html: str) -> Node:
     return root
 
 
+def _settle_doubts(root: Node) -> None:
+    """Drop doubtful elements, but for those that hold most of the text and the largest article, if there is one."""
+    order = [root]
+    for node in order:
+        order.extend(p for p in node.parts if isinstance(p, Node) and not p.dropped)
+    sizes: dict[int, int] = {}
+    for node in reversed(order):
+        sizes[id(node)] = sum(len(p.strip()) if isinstance(p, str) else sizes.get(id(p), 0) for p in node.parts)
+    inside = max((n for n in order if n.tag in ("article", "main")), key=lambda n: sizes[id(n)], default=None)
+    around = {id(inside)}
+    while inside:
+        inside = inside.parent
+        around.add(id(inside))
+    for node in order:
+        wrapper = 2 * sizes[id(node)] > sizes[id(root)] and (len(around) == 1 or id(node) in around)
+        node.dropped = node.dropped or node.doubtful and not wrapper
+
+
 def _measure(node: Node, in_link: bool) -> None:
     """Text lengths, and the points that paragraphs pass up."""
     stack = [(node, in_link, False)]
@@ -157,6 +184,7 @@ def _blocks(top: Node, blocks: list[str]) -> None:
 def extract(html: str) -> str:
     """The article's blocks, joined by an empty line; empty if the page has no text."""
     root = parse(html)
+    _settle_doubts(root)
     _measure(root, False)
     best, every = root, [root]
     for node in every:
@@ -169,9 +197,9 @@ def extract(html: str) -> str:
     best = around or best
     kept = [best]
     if best.parent:
-        alike = lambda n: (n.tag == best.tag and _score(n) >= least) or (
-            n.tag == "p" and n.size > 80 and n.linked < n.size / 4) or (n.tag == "h1" and n.size > 0)
-        kept = [n for n in best.parent.parts if isinstance(n, Node) and not n.dropped and (n is best or alike(n))]
+        title = lambda n: n.tag == "h1" and n.size > 0
+        alike = lambda n: not around and (n.tag == best.tag and _score(n) >= least or n.tag == "p" and n.size > 80 and n.linked < n.size / 4)
+        kept = [n for n in best.parent.parts if isinstance(n, Node) and not n.dropped and (n is best or title(n) or alike(n))]
     blocks: list[str] = []
     for node in kept:
         _blocks(node, blocks)
