@@ -1,14 +1,14 @@
 """License notices: phrases by exact match, templates by an exact set-similarity join.
 
-A line matches a template if it holds at least ``THRESHOLD`` of the template's distinct words. Template
-words are ordered by how many documents hold them, rarest first. A line with enough words in common
-must hold one of a template's first few, its prefix; where the first common word stands in both orders
-limits what can follow (positional filter), and a line needs enough words at all (length filter). Only
-what passes is compared in full. Templates are few and short, so they travel with the plan as literals
-and no text is shuffled.
-
-Notices are often wrapped, so passages that cross line breaks are compared as well. A passage is as long
-as the template would be if only ``THRESHOLD`` of its words were the template's.
+A text block matches a template if it holds at least ``THRESHOLD`` of the template's distinct words, among them
+those that name the license, and none that name another. A block may cross line breaks. It is as long as the
+template would be if only ``THRESHOLD`` of its words were the template's, so words scattered over a long
+sentence don't count.
+
+Template words are ordered by how many documents hold them, rarest first. A block with enough words in common
+must hold one of a template's first few, its prefix, and must begin and end within the length. Where its first
+common word stands in the order limits how many can follow. Only blocks that pass are compared in full.
+Templates are few and short, so they travel with the plan as literals and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -28,18 +28,23 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Notices in normalised words, and their labels.
+#: Words that name further terms of a Creative Commons license.
+_TERMS = "noncommercial sharealike noderivatives noderivs nc sa nd"
+#: Notices in normalised words, their labels, the words that a match can't lack, and those that it can't have.
 TEMPLATES = (
-    ("licensed under the apache license version 2 0", "apache-2.0"),
-    ("you may not use this file except in compliance with the license", "apache-2.0"),
-    ("this work is licensed under the gnu general public license version 3", "gpl-3.0"),
-    ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gpl"),
-    ("released under the mit license", "mit"),
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "mit"),
-    ("licensed under cc by nc 4 0", "cc-by-nc-4.0"),
-    ("this work is licensed under a creative commons attribution 4 0 international license", "cc-by-4.0"),
-    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
-    ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2.0"),
+    ("licensed under the apache license version 2 0", "apache-2.0", "apache 2", ""),
+    ("you may not use this file except in compliance with the license", "apache-2.0", "except compliance license", ""),
+    ("this work is licensed under the gnu general public license version 3", "gpl-3.0", "gnu 3", ""),
+    ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gpl", "gnu license", ""),
+    ("released under the mit license", "mit", "mit license", ""),
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "mit",
+     "permission obtaining copy software", ""),
+    ("licensed under cc by nc 4 0", "cc-by-nc-4.0", "cc by nc 4", "sa nd"),
+    ("this work is licensed under a creative commons attribution 4 0 international license", "cc-by-4.0", "commons attribution 4", _TERMS),
+    ("this work is licensed under a creative commons attribution noncommercial 4 0 international license", "cc-by-nc-4.0",
+     "commons attribution noncommercial 4", "sharealike noderivatives noderivs"),
+    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd", "redistribution binary forms", ""),
+    ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2.0", "mozilla 2", ""),
 )
 THRESHOLD = 0.8
 _GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -63,78 +68,66 @@ def _phrase_places(words: Column, phrase: str) -> Column:
         (_spaces(padded) - 1 - _spaces(F.element_at(parts, -1))).cast("long").alias("last")))
 
 
-def word_order(docs: DataFrame, templates: Sequence[tuple[str, str]], words_col: str) -> list[str]:
+def _literal(words: Sequence[str]) -> Column:
+    return F.array(*map(F.lit, words)).cast("array<string>")
+
+
+def word_order(docs: DataFrame, templates: Sequence[tuple[str, str, str, str]], words_col: str) -> list[str]:
     """The templates' words by the number of documents that hold them, rarest first.
 
-    One pass over all documents; only one number per template word reaches the driver.
+    Each text is split once; only one number per template word reaches the driver.
     """
-    vocabulary = sorted({w for text, _ in templates for w in text.split()})
-    padded = F.concat(F.lit(" "), F.col(words_col), F.lit(" "))
-    counts = docs.agg(*(F.count_if(F.contains(padded, F.lit(f" {w} "))) for w in vocabulary)).first()
-    return [w for _, w in sorted(zip(counts, vocabulary, strict=True))]
+    vocabulary = sorted({w for text, *_ in templates for w in text.split()})
+    held = docs.select(F.explode(F.array_intersect(_literal(vocabulary), F.split(words_col, " "))).alias("word"))
+    counts = {r.word: r["count"] for r in held.groupBy("word").count().collect()}
+    return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
 
-def _template_matches(text: Column, order: Sequence[str], templates: Sequence[tuple[str, str]], threshold: float) -> tuple[Column, list[str]]:
-    """``label`` and ``share`` of each match of a line with a template, and the words of all prefixes."""
-    rank = {w: k for k, w in enumerate(order)}
-    sorted_words = [(sorted(set(t.split()), key=rank.__getitem__), label) for t, label in templates]
-    need = [math.ceil(threshold * len(words) - 1e-9) for words, _ in sorted_words]
-    prefixes = [words[:len(words) - n + 1] for (words, _), n in zip(sorted_words, need, strict=True)]
-    first = sorted({w for p in prefixes for w in p}, key=rank.__getitem__)
-    literal = lambda words: F.array(*map(F.lit, words))
-    # The line's template words in global order: all that can count towards a match.
-    lines = F.transform(F.split(text, "\n"), lambda line: F.array_intersect(literal(order), F.split(normalised(line), " ")))
-    lines = F.filter(lines, lambda line: F.arrays_overlap(line, literal(first)))
-
-    def probe(line: Column) -> Column:
-        found = []
-        for (words, label), n, prefix in zip(sorted_words, need, prefixes, strict=True):
-            common = F.size(F.array_intersect(line, literal(words)))
-            start = F.get(F.array_intersect(literal(prefix), line), F.lit(0))
-            most = F.least(F.size(line) - F.array_position(line, start) + 1, len(words) - F.array_position(literal(words), start) + 1)
-            found.append(F.when((F.size(line) >= n) & start.isNotNull() & (most >= n) & (common >= n),
-                                F.struct(F.lit(label).alias("label"), (common / len(words)).alias("share"))))
-        return F.filter(F.array(*found), lambda m: m.isNotNull())
-
-    return F.flatten(F.transform(lines, probe)), first
-
-
-def _passage_matches(words: Column, templates: Sequence[tuple[str, str]], threshold: float) -> Column:
-    """``label`` and ``share`` of each template that a passage of a text's ``words`` matches, wherever its lines break.
-
-    Only the template words of the text are kept, with their places. A passage starts at one of them, and
-    is compared in full only if enough of them follow within its length.
+def _template_matches(words: Column, order: Sequence[str], templates: Sequence[tuple[str, str, str, str]],
+                      threshold: float) -> tuple[Column, list[str]]:
+    """``label`` and ``share`` of each template that a block of a text's ``words`` matches, and the words of all prefixes.
+
+    Only words that some template knows are kept, with their places. A block starts at one of them.
     """
-    vocabulary = sorted({w for t, _ in templates for w in t.split()})
-    literal = lambda words: F.array(*map(F.lit, words))
+    rank = {w: k for k, w in enumerate(order)}
+    vocabulary = sorted({w for text, _, _, bad in templates for w in f"{text} {bad}".split()})
     known = F.filter(F.transform(F.split(words, " "), lambda w, k: F.struct(w.alias("word"), k.alias("at"))),
                      lambda x: x["word"].isin(vocabulary))
+    first: set[str] = set()
 
-    def match(known: Column, text: str, label: str) -> Column:
-        own = sorted(set(text.split()))
+    def match(known: Column, text: str, label: str, names: str, others: str) -> Column:
+        own = sorted(set(text.split()), key=rank.__getitem__)
         need, span = math.ceil(threshold * len(own) - 1e-9), math.ceil(len(text.split()) / threshold - 1e-9)
+        prefix = own[:len(own) - need + 1]
+        first.update(prefix)
 
         def common(x: Column, k: Column) -> Column:
-            passage = F.filter(F.slice(known, k + 1, F.lit(span)), lambda y: y["at"] < x["at"] + span)
-            return F.when(F.get(known, k + (need - 1))["at"] < x["at"] + span,
-                          F.size(F.array_intersect(literal(own), F.transform(passage, lambda y: y["word"]))))
-
-        enough = F.size(F.array_intersect(literal(own), F.transform(known, lambda x: x["word"]))) >= need
-        most = F.when(enough, F.array_max(F.transform(known, common)))
-        return F.transform(F.filter(F.array(most), lambda n: n >= need),
+            """How many template words the block from word x on has, or null if the filters rule it out."""
+            block = F.transform(F.filter(F.slice(known, k + 1, F.lit(span)), lambda y: y["at"] < x["at"] + span), lambda y: y["word"])
+            shared = F.array_intersect(_literal(own), block)  # in the global order
+            wrong = F.size(F.array_except(_literal(names.split()), block)) > 0
+            if others:
+                wrong = wrong | F.arrays_overlap(_literal(others.split()), block)
+            return F.when(x["word"].isin(own) & (F.get(known, k + (need - 1))["at"] < x["at"] + span), F.get(F.transform(F.array(shared), lambda s: F.when(
+                (F.array_position(_literal(own), F.get(s, F.lit(0))) <= len(prefix)) & (F.size(s) >= need) & ~wrong, F.size(s))), F.lit(0)))
+
+        every = F.transform(known, lambda x: x["word"])
+        possible = F.arrays_overlap(every, _literal(prefix)) & (F.size(F.array_except(_literal(names.split()), every)) == 0)
+        return F.transform(F.filter(F.array(F.when(possible, F.array_max(F.transform(known, common)))), lambda n: n.isNotNull()),
                            lambda n: F.struct(F.lit(label).alias("label"), (n / len(own)).alias("share")))
 
     # As the element of an array, the known words are found once and not for every use.
-    return F.flatten(F.flatten(F.transform(F.array(known), lambda known: F.array(*(match(known, *t) for t in templates)))))
+    found = F.flatten(F.flatten(F.transform(F.array(known), lambda known: F.array(*(match(known, *t) for t in templates)))))
+    return found, sorted(first, key=rank.__getitem__)
 
 
 def scan_licenses(docs: DataFrame, text_col: str = "text", phrases: Mapping[str, str] = PHRASES,
-                  templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> tuple[DataFrame, dict[str, str]]:
+                  templates: Sequence[tuple[str, str, str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> tuple[DataFrame, dict[str, str]]:
     """``docs`` with the licenses that each text names, and the names of the added columns.
 
     Added are ``n_words``, ``n_base`` (places of all phrases), ``first_word`` and ``last_word`` (their
     smallest and largest start, else null), ``base_labels`` and ``labels`` (sorted, distinct; the latter
-    with those of templates) and ``score`` (the largest share of a template that a line or passage holds,
+    with those of templates) and ``score`` (the largest share of a template that a block holds,
     1 for a phrase, else 0). A null text counts as empty and has no labels.
     """
     new = {n: free_name(docs, n) for n in ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score",
@@ -143,9 +136,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", phrases: Mapping[str,
     text = F.coalesce(F.col(text_col), F.lit(""))
     spread = docs.withColumn(new["words"], normalised(text))
     order = word_order(spread, templates, new["words"])
-    found, first = _template_matches(text, order, templates, threshold)
+    found, first = _template_matches(words, order, templates, threshold)
     nothing = F.array().cast("array<struct<label:string,share:double>>")
-    found = F.concat(found, F.when(F.contains(text, F.lit("\n")), _passage_matches(words, templates, threshold)).otherwise(nothing))
     held = F.concat(F.lit(" "), words, F.lit(" ")).rlike(f" (?:{'|'.join(first)}) ")
     spread = spread.withColumn(new["places"], F.filter(F.array(*(
         F.when(_phrase_places(words, p).isNotNull(), F.struct(F.lit(label).alias("label"), _phrase_places(words, p).alias("at")))
