@@ -1,20 +1,26 @@
 """Headered CSV sources: typed reads by the suffix rule, and stacking of disagreeing shards.
 
-Files bind by header name, never by position. Files are grouped by their header, each
-group is read once with a schema in that header's order, and the groups are stacked with
-``unionByName``. Headers are read per file on the driver (one line each), as Spark's own
-schema inference does.
+Files bind by header name, never by position. One job reads the first line of all files.
+Files are grouped by their header, each group is read once with a schema in that header's
+order, and the groups are stacked with ``unionByName``. Where types have to be found from the
+values, one more job does so for all files. So the number of jobs doesn't depend on the
+number of files.
 """
 
 from __future__ import annotations
 
+import csv as text_format
+import re
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casegrain.functions.columns import strict_iso_date
+from casegrain.functions.suffix import cast_by_suffix
+from casegrain.session import run_path
 
 KEY_COLUMNS = ("case_id", "num_group1", "num_group2")
 _WIDENING = ["boolean", "bigint", "double", "string"]
@@ -29,13 +35,17 @@ def csv_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f for f in files if f.endswith(".csv") or ".csv" in f.rsplit("/", 1)[-1])
 
 
-def header(spark: SparkSession, path: str) -> list[str]:
-    """Column names of one headered CSV file (reads its first line only)."""
-    return spark.read.option("header", True).csv(path).columns
+def _location(path: str) -> str:
+    """A path without its scheme and escapes, as Spark may report it in another form than it was given."""
+    return re.sub(r"^\w+:/*", "/", unquote(path))
 
 
 def headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
-    return {p: header(spark, p) for p in paths}
+    """Column names of each headered CSV file, from one job over all of them. An empty file has none."""
+    lines = (spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), "value")
+             .where("start = 0").withColumn("line", F.monotonically_increasing_id()))
+    first = {_location(r.path): r.value for r in lines.groupBy("path").agg(F.min_by("value", "line").alias("value")).collect()}
+    return {p: next(text_format.reader([first.get(_location(p), "").removeprefix("\ufeff")]), []) for p in paths}
 
 
 def check_same_columns(found: dict[str, list[str]]) -> list[str]:
@@ -57,7 +67,7 @@ def declared_type(name: str) -> T.DataType:
 
 
 def _read_by_header(spark: SparkSession, found: dict[str, list[str]], types: dict[str, T.DataType],
-                    columns: list[str]) -> DataFrame:
+                    columns: list[str | Column]) -> DataFrame:
     groups: dict[tuple[str, ...], list[str]] = {}
     for path, cols in found.items():
         groups.setdefault(tuple(cols), []).append(path)
@@ -139,20 +149,24 @@ def malformed_date_rows(raw: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def ingest_typed_csv(spark: SparkSession, paths: list[str], out_path: str,
-                     quarantine_path: str) -> DataFrame:
-    """Read CSV files by header with a declared schema, quarantine bad dates, write the typed table."""
-    typed, raw = read_typed_csv(spark, paths)
-    malformed_date_rows(raw).write.mode("overwrite").parquet(quarantine_path)
-    typed.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a folder of this run and read it back; tables that earlier runs published stay as they are."""
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-# ----------------------------------------------------------------------------- shards
+def ingest_typed_csv(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
+    """Read CSV files by header with a declared schema and publish the typed table as ``ingest/name``.
 
+    Rows with malformed dates are published beside it, as ``quarantine/name``.
+    """
+    typed, raw = read_typed_csv(spark, paths)
+    publish(malformed_date_rows(raw), f"quarantine/{name}")
+    return publish(typed, f"ingest/{name}")
 
-def _simple(dt: T.DataType) -> str:
-    return dt.simpleString()
+
+# ----------------------------------------------------------------------------- shards
 
 
 def widen(types: list[str | None]) -> str:
@@ -171,39 +185,51 @@ def widen(types: list[str | None]) -> str:
     return _WIDENING[max(ranks)]
 
 
-def read_shard(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, str | None]]:
-    """One shard with types inferred from its own values; all-null columns report ``None``."""
-    df = spark.read.option("header", True).option("inferSchema", True) \
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns]).first()
-    types = {f.name: (_simple(f.dataType) if counts[f.name] > 0 else None) for f in df.schema.fields}
-    types = {c: ("bigint" if t == "int" else t) for c, t in types.items()}
-    return df, types
+def _text_type(value: Column) -> Column:
+    """The narrowest type that holds a text: its place in ``_WIDENING``, or -1 for a date."""
+    return (F.when(value.rlike(r"^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull(), 1)
+            .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$") & value.try_cast("date").isNotNull(), -1)
+            .when(F.lower(value).isin("true", "false"), 0)
+            .when(value.try_cast("double").isNotNull(), 2).otherwise(3))
+
+
+def shard_types(rows: DataFrame, columns: list[str], shard: str) -> dict[str, list[str | None]]:
+    """Each column's type in every shard, from one pass over all of them; null throughout gives ``None``.
+
+    ``rows`` has text columns. Within a shard only whole numbers and others mix; any other mix is text.
+    """
+    kinds = lambda c: F.collect_set(F.when(F.col(c).isNotNull(), _text_type(F.col(c)))).alias(c)
+
+    def common(found: list[int]) -> str | None:
+        if not found:
+            return None
+        if len(found) == 1:
+            return "date" if found[0] == -1 else _WIDENING[found[0]]
+        return "double" if set(found) == {1, 2} else "string"
+
+    found = rows.groupBy(shard).agg(*map(kinds, columns)).collect()
+    return {c: [common(r[c]) for r in found] for c in columns}
+
+
+def _as_type(name: str, target: str) -> Column:
+    """A text column as ``target``; flags count as 1 and 0 among numbers."""
+    value, flag = F.col(name), F.lower(name)
+    if target == "boolean":
+        return flag == "true"
+    if target in ("bigint", "double"):
+        return F.when(flag == "true", F.lit(1)).when(flag == "false", F.lit(0)).otherwise(value.try_cast(target)).cast(target)
+    return value.cast(target)
 
 
 def stack_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Union of shards aligned by header name with their types widened to a common schema."""
     found = headers(spark, paths)
     columns = check_same_columns(found)
-    shards = [read_shard(spark, p) for p in paths]
-    common = {c: widen([types.get(c) for _, types in shards]) for c in columns}
-    parts = []
-    for df, _ in shards:
-        cols = []
-        for c in columns:
-            source = F.col(c)
-            if common[c] == "string" and isinstance(df.schema[c].dataType, T.DateType):
-                source = F.date_format(source, "yyyy-MM-dd")
-            cols.append(source.cast(common[c]).alias(c))
-        parts.append(df.select(*cols))
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
+    rows = _read_by_header(spark, found, dict.fromkeys(columns, T.StringType()), [*columns, F.col("_metadata.file_path").alias("__shard")])
+    types = shard_types(rows, columns, "__shard")
+    return rows.select(*(_as_type(c, widen(types[c])).alias(c) for c in columns))
 
-def ingest_shards(spark: SparkSession, paths: list[str], out_path: str) -> DataFrame:
-    """Stack disagreeing shards, type the result by suffix, and write one table."""
-    from casegrain.functions.suffix import cast_by_suffix
 
-    stacked = stack_shards(spark, paths)
-    typed = cast_by_suffix(stacked, exclude=KEY_COLUMNS)
-    typed.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def ingest_shards(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
+    """Stack disagreeing shards, type the result by suffix, and publish one table as ``ingest/name``."""
+    return publish(cast_by_suffix(stack_shards(spark, paths), exclude=KEY_COLUMNS), f"ingest/{name}")
