@@ -24,12 +24,6 @@ INCOME_TYPE_CODES = {
     "HANDICAPPED_3": 7,
 }
 
-# Boolean flags written as text.
-FLAG_CODES = {
-    "FALSE": 0,
-    "TRUE": 1,
-}
-
 # Status of a previous application (A is approved), in code order.
 APPLICATION_STATUS_CODES = {
     "D": 0,

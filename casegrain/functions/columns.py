@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,23 @@ def is_unknown_text(c: Column | str, mapping: Mapping[str, int]) -> Column:
     return c.isNotNull() & ~c.isin(list(mapping))
 
 
+def encode_categories(df: DataFrame, codes: Mapping[str, Mapping[str, int]], observation: Observation | None = None,
+                      stop: bool = False) -> DataFrame:
+    """``df`` with the text columns in ``codes`` coded through their dictionaries.
+
+    Text that a dictionary doesn't know becomes null. ``observation`` counts it per column while the result is
+    written. With ``stop``, the first such text ends the job with an error that names it and its column.
+    """
+    if observation:
+        df = df.observe(observation, *(F.count_if(is_unknown_text(c, known)).alias(c) for c, known in codes.items()))
+
+    def coded(c: str, known: Mapping[str, int]) -> Column:
+        fail = F.raise_error(F.concat(F.lit(f"{c} has no code for "), F.col(c))).cast("double")
+        return F.when(is_unknown_text(c, known), fail).otherwise(encode_text(c, known)) if stop else encode_text(c, known)
+
+    return df.withColumns({c: coded(c, known) for c, known in codes.items()})
+
+
 def encode_flag(c: Column | str) -> Column:
     """A boolean flag as 0.0 / 1.0, null staying null."""
     return _col(c).cast("double")

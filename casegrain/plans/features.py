@@ -17,10 +17,10 @@ from casegrain.sources.tables import read_table
 QUANTILE_ACCURACY = 10_000
 
 
-def long_features(train: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """(feature, position, value, target) for every present feature value."""
-    stacked = train.select(LABEL, *[F.col(f).cast("double").alias(f) for f in features]) \
-        .unpivot([LABEL], features, "feature", "value")
+def long_features(train: DataFrame, features: list[str] = FEATURES, beside: str = LABEL) -> DataFrame:
+    """(feature, position, value) and the column ``beside`` for every present feature value."""
+    stacked = train.select(beside, *[F.col(f).cast("double").alias(f) for f in features]) \
+        .unpivot([beside], features, "feature", "value")
     order = F.array_position(F.array(*[F.lit(f) for f in features]), F.col("feature")).cast("int")
     return stacked.filter(F.col("value").isNotNull()).withColumn("position", order)
 

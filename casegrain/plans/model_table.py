@@ -22,7 +22,7 @@ from casegrain.functions.columns import wrap_period
 from casegrain.functions.suffix import cast_by_suffix
 from casegrain.operators.reduce import primary_record, rollup_all, rollup_primary, star_join
 from casegrain.sources import csv
-from casegrain.sources.tables import KEY, TABLES, nan_as_null, read_table
+from casegrain.sources.tables import KEY, TABLES, first_rows, nan_as_null, read_table
 from casegrain.session import run_path
 
 LABEL = "target"
@@ -172,11 +172,11 @@ def model_table_from_csv(spark: SparkSession, shards: Mapping[str, list[str]]) -
     """The training model table with all tax registries, straight from headered CSV shards.
 
     ``shards`` lists each table's files. Their columns may come in any order, and rows may repeat
-    within and across them. The table is written as headered CSV and returned sorted by case_id.
+    within and across them, also with other values: then the smallest ones stay. The table is written as headered CSV and returned sorted by case_id.
     """
     def table(name: str, columns: list[str], types: dict[str, str]) -> DataFrame:
         keys = TABLES[name].key_columns
-        rows = csv.read_columns(spark, shards[name], [*keys, *columns]).dropDuplicates(keys)
+        rows = first_rows(csv.read_columns(spark, shards[name], [*keys, *columns]), keys)
         return nan_as_null(rows.withColumns({c: F.col(c).try_cast(types.get(c, "double")) for c in columns}))
 
     base = table("case_base", [WEEK, LABEL], {WEEK: "long", LABEL: "long"})

@@ -6,12 +6,12 @@ and reduces it with one aggregate keyed on ``case_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casegrain.functions.codes import (APPLICATION_STATUS_CODES, APPROVED_STATUS,
                                        FAMILY_STATE_CODES, INCOME_TYPE_CODES)
-from casegrain.functions.columns import (encode_flag, encode_text, is_unknown_text,
+from casegrain.functions.columns import (encode_categories, encode_flag, encode_text, is_unknown_text,
                                          reconcile)
 from casegrain.operators.reduce import (attach_group_totals, case_rollup, primary_record,
                                         rollup_all, rollup_primary)
@@ -35,19 +35,17 @@ def reconcile_current_debt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_debt(static)
 
 
-def encode_person(df: DataFrame) -> DataFrame:
-    """Code family state, income type and the guaranty flag; count unknown text per row."""
+def encode_person(df: DataFrame, observation: Observation | None = None, stop: bool = False) -> DataFrame:
+    """Code family state, income type and the guaranty flag; count unknown text per row.
+
+    ``observation`` and ``stop`` are those of :func:`~casegrain.functions.columns.encode_categories`.
+    """
     family, income = "familystate_447L", "incometype_1044T"
     unknown = is_unknown_text(family, FAMILY_STATE_CODES).cast("int") + \
         is_unknown_text(income, INCOME_TYPE_CODES).cast("int")
-    return df.select(
-        KEY,
-        encode_text(family, FAMILY_STATE_CODES).alias(family),
-        encode_text(income, INCOME_TYPE_CODES).alias(income),
-        F.col("mainoccupationinc_384A"),
-        encode_flag("safeguarantyflag_411L").alias("safeguarantyflag_411L"),
-        unknown.alias("unknown_values"),
-    )
+    coded = encode_categories(df.withColumn("unknown_values", unknown), {family: FAMILY_STATE_CODES, income: INCOME_TYPE_CODES}, observation, stop)
+    return coded.select(KEY, family, income, "mainoccupationinc_384A",
+                        encode_flag("safeguarantyflag_411L").alias("safeguarantyflag_411L"), "unknown_values")
 
 
 def encode_person_primary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ overlapping source shards produce them, so a reduction may drop repeats by key a
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,3 +104,17 @@ def drop_repeats(df: DataFrame, spec: TableSpec) -> DataFrame:
     if not spec.may_repeat:
         return df
     return df.dropDuplicates(spec.key_columns)
+
+
+def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """One row per key: the first by ``order``, then by all other columns, smallest first and nulls last.
+
+    Rows with one key may disagree; which one stays depends on their values only, not on partitioning. One
+    aggregate does it, so copies go before the shuffle.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    ranked = F.struct(*(x.alias(f"{k}_{c}") for c in [*order, *(c for c in rest if c not in order)] for k, x in (("n", F.isnull(c)), ("v", F.col(c)))))
+    if not rest:
+        return df.dropDuplicates(list(keys))
+    chosen = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), ranked).alias("__row"))
+    return chosen.select(*keys, *(F.col(f"__row.{c}").alias(c) for c in rest)).select(*df.columns)
