@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a text corpus.
 
 Each stage takes the documents that the stage before it kept; :func:`run` writes what a stage returns to
-the shared checkpoint folder, so a lost executor or a restart costs one stage at most.
+the shared checkpoint folder, so a lost executor costs one stage at most, and deletes what the stage read.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegrain.llm import bpe, exact_duplicates, jobs, line_quality, mixture, near_duplicates
-from casegrain.llm.text import settle
+from casegrain.llm.text import passing_tables, settle
 
 #: When in training, from 0 to 1, a document of the mix is seen.
 POSITION = "position"
@@ -63,6 +63,8 @@ STAGES = [
 def run(spark: SparkSession, tables: str) -> DataFrame:
     """Apply all stages to the documents in ``tables``; the result is in training order."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    for name, stage in STAGES:
-        docs = settle(stage(spark, docs, tables), name.replace(" ", "-"))
+    with passing_tables(spark) as drop_earlier:
+        for name, stage in STAGES:
+            docs = settle(stage(spark, docs, tables), name.replace(" ", "-"))
+            drop_earlier()
     return docs.orderBy(POSITION)

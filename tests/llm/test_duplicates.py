@@ -30,6 +30,21 @@ def test_dropping_leaves_one_row_of_each_text_with_its_columns(spark):
     assert sorted((r.doc_id or 0, r.digest) for r in kept.collect()) == [(0, "g"), (2, "b"), (3, "c"), (4, "d"), (6, "f"), (7, "h")]
 
 
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_copies_are_found_however_many_marks_there_are(spark, monkeypatch, words):
+    """With a single word of marks, most texts without a copy are compared too."""
+    monkeypatch.setattr(exact_duplicates, "WORDS", words)
+    draw = random.Random(words)
+    texts = {k: draw.choice(["the same", "The Same", f"text {draw.randint(0, 400)}", "", None]) for k in range(900)}
+    groups: dict[str, list[int]] = {}
+    for k, text in texts.items():
+        groups.setdefault((text or "").lower(), []).append(k)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(7)
+    marked = {r.doc_id: (r.keep_id, r.group_size) for r in exact_duplicates.mark_duplicates(docs).collect()}
+    assert marked == {k: (max(g), len(g)) for g in groups.values() for k in g}
+    assert sorted(r.doc_id for r in exact_duplicates.drop_duplicates(docs).collect()) == sorted(map(max, groups.values()))
+
+
 def test_digest_is_of_the_folded_text(spark):
     row = exact_duplicates.mark_duplicates(spark.createDataFrame([(1, "ÀB c")], "doc_id long, text string")).first()
     assert row.text_sha256 == hashlib.sha256("Àb c".encode()).hexdigest()

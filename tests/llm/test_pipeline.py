@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
+
 import corpus_pipeline
+from casegrain.llm.text import passing_tables, settle
+from casegrain.session import checkpoint_dir
+
+
+def stored(spark) -> set[str]:
+    """Tables in the checkpoint folder, without the code that is shipped to workers."""
+    return set(os.listdir(checkpoint_dir(spark))) - {"pyfiles"}
 
 
 def test_all_stages_from_documents_to_token_ids(spark, tmp_path):
@@ -17,7 +27,9 @@ def test_all_stages_from_documents_to_token_ids(spark, tmp_path):
     rows += [(300, rows[1][1].upper(), "en", "a", 0), (301, long, "en", "a", 0), (302, f"{long} end", "en", "a", 0), (303, None, None, "b", 0), (304, "", "en", "b", 0)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(k, int(k % 4 > 0), 0) for k in range(300)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    before = stored(spark)
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert [name.split("-")[:2] for name in stored(spark) - before] == [["token", "ids"]]
     ids = {r.doc_id for r in found}
     assert found and not any(k % 4 == 0 for k in ids if k < 300)
     assert 1 not in ids and not {301, 302} <= ids
@@ -30,3 +42,20 @@ def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_passing_tables_leave_the_newest_and_nothing_after_an_error(spark):
+    before = stored(spark)
+    with passing_tables(spark) as drop_earlier:
+        first = settle(spark.range(5), "first")
+        with passing_tables(spark):
+            second = settle(first.where("id > 1"), "second")
+        last = settle(second.where("id > 2"), "last")
+        drop_earlier()
+    assert last.count() == 2
+    assert [name.split("-")[0] for name in stored(spark) - before] == ["last"]
+    before = stored(spark)
+    with pytest.raises(ValueError), passing_tables(spark):
+        settle(spark.range(5), "lost")
+        raise ValueError
+    assert stored(spark) == before
