@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegrain.llm.text import free_name
@@ -20,6 +20,8 @@ from casegrain.session import ship_package
 
 #: Labelled documents to train on at most: those with the smallest hashes of their ids.
 TRAINING_DOCUMENTS = 4000
+#: Lines that these documents have at most, all together.
+TRAINING_LINES = 500_000
 STEPS, RATE, PENALTY = 400, 0.15, 1e-4
 
 _UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -137,18 +139,25 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "quality", most: int = TRAINING_DOCUMENTS) -> np.ndarray:
-    """Fit on up to ``most`` labelled documents that are not held out.
+          label_col: str = "quality", most: int = TRAINING_DOCUMENTS,
+          most_lines: int = TRAINING_LINES) -> np.ndarray:
+    """Fit on up to ``most`` labelled documents that are not held out, with up to ``most_lines`` lines in all.
 
-    Only line features of that bounded sample reach the driver. Null ids and labels are left out. If
-    no document is labelled, the model says 0.5 of everything.
+    Only line features of that bounded sample reach the driver. A document with over a tenth of
+    ``most_lines`` is never part of it. Null ids and labels are left out. If no document is labelled,
+    the model says 0.5 of everything.
     """
     ship_package(docs.sparkSession)
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
               .groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(most))
-    sample = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-              .join(F.broadcast(chosen), "id"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # One row per chosen id, so the running total is over ``most`` rows at most.
+    earlier = Window.orderBy(F.xxhash64("id"), "id")
+    fitting = (texts.join(F.broadcast(chosen), "id").groupBy("id", "label")
+               .agg(F.sum(F.regexp_count("text", F.lit("\n")) + 1).alias("lines")).where(F.col("lines") <= most_lines / 10)
+               .withColumn("total", F.sum("lines").over(earlier)).where(F.col("total") <= most_lines).select("id", "label"))
+    sample = texts.select("id", F.col("text").cast("binary").alias("text")).join(F.broadcast(fitting), "id")
 
     def work(batches: Iterator) -> Iterator:
         import pyarrow as pa
