@@ -88,9 +88,9 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def labelled_pages(spark: SparkSession, tables: str) -> DataFrame:
-    """``host`` and ``bad`` of the pages whose article is a labelled document's text.
+    """``host`` and ``bad`` of the pages whose main text is a labelled document's text, with or without its title.
 
-    Article and document are matched on their letters and digits, so markup and references don't count.
+    Page and document are matched on their letters and digits, so markup and white space don't count.
     A page is bad if its text is toxic or of low quality.
     """
     letters = lambda text: F.sha2(F.regexp_replace(text, r"[^\p{L}\p{N}]+", ""), 256)
@@ -98,10 +98,14 @@ def labelled_pages(spark: SparkSession, tables: str) -> DataFrame:
               .agg(((F.max("toxic") == 1) | (F.min("quality") == 0)).alias("bad")))
     texts = (_table(spark, tables, "documents").where("text <> ''").select("doc_id", letters(F.col("text")).alias("letters"))
              .join(labels, "doc_id").groupBy("letters").agg(F.max("bad").alias("bad")))
-    article = F.regexp_extract("html", r"(?s)</h1>(.*?)</article>", 1)
-    pages = _table(spark, tables, "pages").where(article != "").select(
-        host_reputation.split_url(F.col("url"))[0].alias("host"), letters(F.regexp_replace(article, r"<[^>]*>|&#?\w+;", " ")).alias("letters"))
-    return settle(pages, "page-texts").join(settle(texts, "labelled-texts"), "letters").select("host", "bad")
+    found, text = main_text.extract_main_text(_table(spark, tables, "pages").select("url", "html"))
+    pages = settle(found.where(F.col(text) != "").select(
+        host_reputation.split_url(F.col("url"))[0].alias("host"), letters(F.col(text)).alias("whole"),
+        letters(F.regexp_replace(text, r"(?s)^.*?\n\n", "")).alias("untitled")), "page-texts")
+    texts = settle(texts, "labelled-texts")
+    for part in ("whole", "untitled"):
+        pages = pages.join(texts.select(F.col("letters").alias(part), F.col("bad").alias(f"{part}_bad")), part, "left")
+    return pages.select("host", F.coalesce("whole_bad", "untitled_bad").alias("bad")).where("bad IS NOT NULL")
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:

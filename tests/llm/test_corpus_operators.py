@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from casegrain.llm import (bpe, host_reputation, license_scan, line_quality, main_text, metric_tree, mixture,
+from casegrain.llm import (bpe, host_reputation, jobs, license_scan, line_quality, main_text, metric_tree, mixture,
                            personal_data)
 
 DOCS = "doc_id long, text string, source string, size int, score double, spans string"
@@ -136,6 +136,16 @@ def test_quality_is_learnt_and_held_out_documents_are_told_apart(spark):
     assert right > 0.95
 
 
+def test_training_lines_are_bounded(spark):
+    """A document with very many lines is not trained on, and the others stop at the bound."""
+    texts = ["### $$$ 999" if k % 2 else "A calm sentence of plain words." for k in range(60)]
+    labels = lambda count: spark.createDataFrame([(k, 1 - k % 2) for k in range(count)], "doc_id long, quality int")
+    few = line_quality.train(docs(spark, texts), labels(60), most_lines=1000)
+    assert np.allclose(few, line_quality.train(docs(spark, [*texts, "x\n" * 101]), labels(61), most_lines=1000))
+    assert not np.allclose(few, line_quality.train(docs(spark, texts), labels(60), most_lines=11))
+    assert not line_quality.train(docs(spark, texts), labels(60), most_lines=0).any()
+
+
 def test_every_text_has_a_score(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     scored, name = line_quality.score(docs(spark, [None, "", "\n\n", "x" * 200_000]), line_quality.train(docs(spark, ["a"]), none))
@@ -238,6 +248,19 @@ def test_bad_hosts_are_blocked_and_new_ones_take_their_domain_into_account(spark
 # --- vectors
 
 
+def test_pages_of_any_markup_count_for_their_host(spark, tmp_path):
+    """Pages and documents are made up for the test."""
+    text = [f"Sentence {k} says something about subject {k}, and then it says a little more of it." for k in range(4)]
+    pages = [("http://A.org/1", f"<article><h1>Title</h1><p>{text[0]}</p></article>"), ("http://b.org/", f"<body><h2>Title</h2><div><p>{text[1]}</p></div></body>"),
+             ("http://c.org/", f"<main><p>{text[2]}</p></main>"), ("http://d.org/", "<p>Not a labelled text, but long enough to be a page's article.</p>"),
+             (None, f"<p>{text[3]}</p>"), ("http://e.org/", None), ("http://f.org/", "")]
+    spark.createDataFrame(pages, "url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    docs(spark, [*text, "", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 1, 0), (1, 0, 0), (2, 1, 1), (3, 1, 0), (4, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = jobs.labelled_pages(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [("", False), ("a.org", False), ("b.org", True), ("c.org", True)]
+
+
 @pytest.mark.parametrize("alike", [False, True])
 def test_search_equals_brute_force(spark, monkeypatch, alike):
     monkeypatch.setattr(metric_tree, "BLOCK", 300)
