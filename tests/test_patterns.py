@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,6 +147,19 @@ def test_sampling_meets_few_rows_above_the_threshold(spark, monkeypatch):
     assert met[0].count() < 4 + 4 * (28 * patterns.SPARE_FRACTION + patterns.SPARE_ROWS)
 
 
+def test_samples_are_neither_shuffled_nor_stored(spark):
+    """A case may be in thousands of samples, so only models and the rows near a draw's end may be kept."""
+    train = _tiny_train(spark, 2_000, 40_000)
+    fitted = spark.createDataFrame([(1, m, 2_000, 40_000) for m in range(50)], "pattern_mask long, model_key long, p long, n long")
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    kept = size()
+    sample = patterns.draw_samples(train, fitted, group_cols=("pattern_mask", "model_key"), class_counts=("p", "n"))
+    assert size() - kept < 500_000
+    assert "Exchange hashpartitioning(model_key" not in sample._jdf.queryExecution().executedPlan().toString()
+    assert {r["count"] for r in sample.groupBy("model_key").count().collect()} == {16_000}
+
+
 @pytest.mark.parametrize("size", [1, 49, 2000])
 def test_few_patterns_are_counted_exactly(spark, size):
     for start in (0, 7919):
