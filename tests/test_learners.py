@@ -43,6 +43,29 @@ def test_fit_of_no_samples_gives_no_models(spark):
     assert pattern_logistic.fit(samples.limit(0), rows, ["a", "b"]).count() == 0
 
 
+def test_models_are_fitted_in_groups_of_bounded_samples(spark, monkeypatch):
+    """Twelve models with 128 sampled rows each: at most a few hundred rows are shuffled at once, with the same models."""
+    names = scoring.FEATURES
+    train = spark.range(400).selectExpr("id case_id", "cast(id % 25 = 0 as long) target", f"{(1 << 12) - 1}L mask",
+                                        *(f"cast(pmod(hash(id, {i}), 100) as double) / 100 {n}" for i, n in enumerate(names)))
+    fitted = spark.range(12).selectExpr("id model_key", "shiftleft(1L, cast(id as int)) pattern_mask",
+                                        "16L covering_positives", "384L covering_negatives")
+    found = lambda: {m.model_key: [m.intercept, *m.weights] for m in scoring.fit_models(train, fitted).collect()}
+    at_once, sizes, fit = found(), [], pattern_logistic.fit_packed
+
+    def sized(samples, *args):
+        sizes.append(samples.count())
+        return fit(samples, *args)
+
+    monkeypatch.setattr(pattern_logistic, "fit_packed", sized)
+    monkeypatch.setattr(scoring, "LEAST_GROUP_ROWS", 300)
+    monkeypatch.setattr(scoring, "GROUP_SHARE", 1)
+    grouped = found()
+    assert sum(sizes) == 12 * 128 and len(sizes) == 4 and max(sizes) < 12 * 128
+    assert set(grouped) == set(at_once) == set(range(12))
+    assert all(grouped[k] == pytest.approx(at_once[k], abs=1e-9) for k in grouped)
+
+
 def test_self_evaluation_laws(spark):
     train = model_rows(spark, tables_dir("sf0.01"))
     scores, routes = scoring.self_evaluation_scores(train)
