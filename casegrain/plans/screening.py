@@ -4,7 +4,7 @@ One parameterised job covers every source. A source spec says how the satellite
 case grain, which candidate columns it offers, and where the one-third null-share cut is
 measured (``before`` the join on the reduced rows, ``after`` it on the joined case rows,
 or ``none``). The kept columns are left-joined to the training cases, incomplete rows are
-dropped, and a distributed MLlib random forest (250 trees, depth 15, seed 10, square root
+dropped, and a random forest (``learners.forest``: 250 trees, depth 15, seed 10, square root
 of the feature count per split, bootstrap rows, Gini) is fitted on the label. Each
 feature's importance is divided by the importance of ``WEEK_NUM``, the decision week, so a
 ratio above 1 means the feature ranks above pure time drift.
@@ -17,15 +17,15 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casegrain.learners import forest
 from casegrain.operators.reduce import primary_record, rollup_all, rollup_primary
 from casegrain.plans.assembly import ENQUIRY_BUCKETS, enquiry_buckets
 from casegrain.plans.model_table import LABEL, WEEK, prepared_base, typed_satellite
+from casegrain.plans.patterns import stored
 from casegrain.plans.reductions import current_debt, encode_person, encode_status
 from casegrain.session import run_path
 from casegrain.sources.tables import KEY, TABLES
@@ -34,8 +34,6 @@ FOREST_TREES = 250
 FOREST_DEPTH = 15
 FOREST_SEED = 10
 FOREST_BINS = 128
-#: Partitions of a forest's input. The bootstrap draw depends on them, so they don't follow the cluster.
-FOREST_PARTITIONS = 16
 RANKING_SCHEMA = "feature string, importance double, ratio double, rank int"
 
 
@@ -141,16 +139,9 @@ def kept_columns(df: DataFrame, candidates: list[str]) -> list[str]:
 def forest_ranking(rows: DataFrame, features: list[str]) -> DataFrame:
     """Fit the screening forest and rank features by importance relative to the week."""
     spark = rows.sparkSession
-    assembled = VectorAssembler(inputCols=features, outputCol="__features") \
-        .transform(rows.select(*features, F.col(LABEL).cast("double").alias("__label")))
-    forest = RandomForestClassifier(
-        featuresCol="__features", labelCol="__label", numTrees=FOREST_TREES,
-        maxDepth=FOREST_DEPTH, seed=FOREST_SEED, featureSubsetStrategy="sqrt",
-        impurity="gini", subsamplingRate=1.0, bootstrap=True, maxBins=FOREST_BINS,
-        minInstancesPerNode=1)
-    model = forest.fit(assembled)
-    # The importance vector has one entry per feature: model metadata, not data.
-    importances = model.featureImportances.toArray().tolist()
+    # One importance per feature: model metadata, not data.
+    importances = forest.importances(stored(rows, "screening-rows"), features, LABEL, KEY,
+                                     FOREST_TREES, FOREST_DEPTH, FOREST_BINS, FOREST_SEED)
     week = importances[features.index(WEEK)]
     rows_out = []
     for position, (name, value) in enumerate(zip(features, importances)):
@@ -173,15 +164,10 @@ def screening_rows(spark: SparkSession, tables_dir: str, spec: ScreenSpec) -> tu
     return joined.select(KEY, LABEL, *features).na.drop("any", subset=features), features
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """``rows`` materialised over a fixed number of partitions, each in key order."""
-    return rows.repartition(FOREST_PARTITIONS, KEY).sortWithinPartitions(KEY).checkpoint(eager=True)
-
-
 def screen(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
     """(feature, importance, ratio, rank) of one source."""
     rows, features = screening_rows(spark, tables_dir, SPECS.get(source) or FURTHER_SPECS[source])
-    return forest_ranking(spread(rows), features)
+    return forest_ranking(rows, features)
 
 
 def screen_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +183,7 @@ def screen_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
         kept = kept_columns(seg, cols)
         features = [WEEK, *kept]
         rows = seg.select(KEY, LABEL, *features).na.drop("any", subset=features)
-        parts.append(forest_ranking(spread(rows), features).withColumn("segment", F.lit(segment)))
+        parts.append(forest_ranking(rows, features).withColumn("segment", F.lit(segment)))
     out = parts[0].unionByName(parts[1])
     return out.select("segment", "feature", "importance", "ratio", "rank")
 

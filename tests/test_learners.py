@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casegrain.learners import distributed, pattern_logistic
+from casegrain.learners import distributed, forest, pattern_logistic
 from casegrain.operators.auc import roc_auc
 from casegrain.plans import scoring, screening
 from casegrain.plans.patterns import assign_folds, model_rows
@@ -108,6 +108,29 @@ def test_screening_laws(spark, source):
     assert sorted(r.rank for r in ranking) == list(range(1, len(ranking) + 1))
 
 
+def test_forest_is_the_same_wherever_its_nodes_are_grown(spark):
+    rng = np.random.default_rng(1)
+    useful, noise = rng.normal(size=3000), rng.normal(size=3000)
+    y = rng.random(3000) < 1 / (1 + np.exp(2 - 3 * useful))
+    rows = spark.createDataFrame([(i, float(a), float(b), i % 4, int(t)) for i, (a, b, t) in enumerate(zip(useful, noise, y))],
+                                 "case_id long, useful double, noise double, few int, target int").checkpoint()
+    names = ["useful", "noise", "few"]
+    whole = forest.importances(rows, names, "target", "case_id", 6, 15, 128, 10)
+    assert sum(whole) == pytest.approx(1) and whole[0] > whole[1] > whole[2] > 0
+    assert forest.importances(rows.repartition(7), names, "target", "case_id", 6, 15, 128, 10, node_cells=400) == pytest.approx(whole, abs=1e-12)
+    assert forest.importances(rows.limit(0), names, "target", "case_id", 2, 15, 128, 10) == [0, 0, 0]
+
+
+def test_forest_splits_by_the_largest_fall_of_impurity():
+    # Rows by bin are 2, 2, 4; of these 0, 1, 4 are positive.
+    cells = np.array([0, 0, 1, 1, 2, 2, 2, 2], np.uint8)[:, None]
+    positive = np.array([0, 0, 0, 1, 1, 1, 1, 1], bool)
+    leaves, gains = forest.grow(cells, positive, np.ones(8, int), 0, 1, 1, 3, 10)
+    assert leaves == forest.ZERO | forest.ONE
+    # Gini impurity times rows: 3.75 at the root, then 1.5 and 0.
+    assert gains == pytest.approx([2.25])
+
+
 def test_out_of_fold_scores_match_a_direct_fit_per_fold(spark):
     from casegrain.plans import complete_rows as cr
 
