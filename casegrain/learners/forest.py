@@ -73,7 +73,11 @@ def _block(cells: pd.DataFrame) -> pd.DataFrame:
 
 
 def tried_features(seed: int, tree: int, nodes: np.ndarray, size: int) -> np.ndarray:
-    """The features tried at each of ``nodes``: the square root of their number, drawn without replacement."""
+    """The features tried at each of ``nodes``: the square root of their number, drawn without replacement.
+
+    The first of equally good features is taken, so their order counts. As in MLlib, a feature drawn later
+    takes the place of an earlier one, which leaves the first features in front.
+    """
     with np.errstate(over="ignore"):
         x = (nodes.astype(np.uint64)[:, None] << np.uint64(8)) + np.arange(size, dtype=np.uint64)
         x += np.uint64(tree) << np.uint64(32)
@@ -81,7 +85,13 @@ def tried_features(seed: int, tree: int, nodes: np.ndarray, size: int) -> np.nda
         for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 0x9E3779B97F4A7C15)):
             x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
         x ^= x >> np.uint64(32)
-    return np.argsort(x, axis=1, kind="stable")[:, :math.ceil(math.sqrt(size))]
+    number = math.ceil(math.sqrt(size))
+    tried = np.tile(np.arange(number), (len(nodes), 1))
+    for later in range(number, size):
+        place = ((x[:, later] >> np.uint64(11)) * 2.0 ** -53 * (later + 1)).astype(int)
+        taken = np.flatnonzero(place < number)
+        tried[taken, place[taken]] = later
+    return tried
 
 
 def class_counts(cells: np.ndarray, positive: np.ndarray, drawn: np.ndarray, at: np.ndarray,
