@@ -145,11 +145,13 @@ def assign_positions(docs: DataFrame, size: Column, source_col: str = "source",
             .select(*docs.columns, *(new[n] for n in keep))), {n: new[n] for n in keep}
 
 
-def mix(docs: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id", **options) -> tuple[DataFrame, str]:
+def mix(docs: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id",
+        in_order: bool = True, **options) -> tuple[DataFrame, str]:
     """The training mix: ``docs`` with each document as often as it is taken, by position, and that column's name.
 
     Places are found from ids, sources and word counts alone; then the texts are joined once. A null text
-    counts as empty. Rows that are equal in id, source and text share their places.
+    counts as empty. Rows that are equal in id, source and text share their places. Putting the mix in order
+    shuffles all texts once more; without ``in_order`` that is left to the caller, who may have shorter rows by then.
     """
     at = free_name(docs, "position")
     keys = {free_name(docs, n): of(F.isnull(source_col), F.col(id_col), F.col(source_col), F.col(text_col))
@@ -158,4 +160,5 @@ def mix(docs: DataFrame, text_col: str = "text", source_col: str = "source", id_
     sizes = settle(keyed.groupBy(*keys).agg(F.first(source_col).alias("source"), F.sum(word_count(F.col(text_col))).alias("words")), "word-counts")
     placed, new = assign_positions(sizes, F.col("words"), "source", next(iter(keys)), **options)
     places = placed.select(*keys, F.explode(new["positions"]).alias(at))
-    return keyed.join(settle(places, "places"), list(keys)).select(*docs.columns, at).orderBy(at), at
+    mixed = keyed.join(settle(places, "places"), list(keys)).select(*docs.columns, at)
+    return (mixed.orderBy(at) if in_order else mixed), at

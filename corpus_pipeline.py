@@ -37,9 +37,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The training mix: documents as often as their source's target asks for, with their ``position`` from 0 to 1.
 
-    Null and empty texts count no words. A column that is called position already is replaced.
+    Null and empty texts count no words. A column that is called position already is replaced. :func:`run` puts
+    the documents in order once they are encoded, which shuffles their tokens instead of their texts.
     """
-    return mixture.mix(docs.drop(POSITION))[0]
+    return mixture.mix(docs.drop(POSITION), in_order=False)[0]
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -38,6 +38,14 @@ def test_all_stages_from_documents_to_token_ids(spark, tmp_path):
     assert set(corpus_pipeline.run(spark, str(tmp_path)).collect()) == set(found)
 
 
+def test_mixing_shuffles_texts_once(spark):
+    """Made-up documents; putting them in order is left until they are encoded."""
+    rows = spark.createDataFrame([(k, f"word {k}", "en", "a") for k in range(20)], "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, rows, "")
+    assert mixed.columns == [*rows.columns, "position"] and {r.doc_id for r in mixed.collect()} == set(range(20))
+    assert "rangepartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
