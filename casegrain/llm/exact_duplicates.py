@@ -32,15 +32,19 @@ def _mark(check: str) -> tuple[Column, Column]:
     return F.pmod(F.shiftright(check, 6), F.lit(WORDS)), F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
 
 
-def repeated_marks(members: DataFrame) -> DataFrame:
-    """``word`` and ``marks`` of the bitmap that marks every digest found more than once in ``members(digest, check)``."""
+def bitmap(checks: DataFrame) -> DataFrame:
+    """``word`` and ``marks`` of the bitmap that marks every ``check`` of ``checks``."""
     word, bit = _mark("check")
-    return (members.groupBy("digest", "check").count().where("count > 1")
-            .groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks")))
+    return checks.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks"))
+
+
+def repeated_marks(members: DataFrame) -> DataFrame:
+    """The :func:`bitmap` of every digest found more than once in ``members(digest, check)``."""
+    return bitmap(members.groupBy("digest", "check").count().where("count > 1"))
 
 
-def _marked(rows: DataFrame, check: str, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``rows`` that are alone for certain, and those whose check sum is marked."""
+def split_marked(rows: DataFrame, check: str, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose check sum is null or not marked for certain, and those whose check sum is marked."""
     new = {n: free_name(rows, n) for n in ("word", "marks")}
     word, bit = _mark(check)
     found = rows.withColumn(new["word"], word).join(F.broadcast(marks.withColumnsRenamed(new)), new["word"], "left")
@@ -59,7 +63,7 @@ def _groups(docs: DataFrame, marks: DataFrame, id_col: str, text_col: str, salts
     """One row per distinct marked text: ``digest``, ``check``, ``keep_id`` (largest id) and ``group_size``."""
     folded, digest, check = _key(text_col)
     rows = docs.select(F.col(id_col).alias("id"), folded.alias("folded"), digest.alias("digest"), check.alias("check"))
-    salted = (_marked(rows, "check", marks)[1].withColumn("salt", F.spark_partition_id() % salts)
+    salted = (split_marked(rows, "check", marks)[1].withColumn("salt", F.spark_partition_id() % salts)
               .groupBy("digest", "check", "folded", "salt").agg(F.max("id").alias("id"), F.count("*").alias("copies")))
     return (salted.groupBy("digest", "check", "folded")
             .agg(F.max("id").alias("keep_id"), F.sum("copies").alias("group_size"))
@@ -74,7 +78,7 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text and the largest id are all marked as kept; :func:`drop_duplicates` leaves one of them.
     """
     members, marks = _digests(docs, id_col, text_col)
-    alone, several = _marked(members, "check", marks)
+    alone, several = split_marked(members, "check", marks)
     grouped = several.join(_groups(docs, marks, id_col, text_col, salts), ["digest", "check"])
     every = (alone.withColumns({"keep_id": F.col("id"), "group_size": F.lit(1).cast("long")})
              .unionByName(grouped.select(*alone.columns, "keep_id", "group_size")))
@@ -90,7 +94,7 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     names = {n: free_name(docs, n) for n in ("digest", "check", "keep_id", "group_size")}
     _, marks = _digests(docs, id_col, text_col)
     _, digest, check = _key(text_col)
-    alone, several = _marked(docs.withColumns({names["digest"]: digest, names["check"]: check}), names["check"], marks)
+    alone, several = split_marked(docs.withColumns({names["digest"]: digest, names["check"]: check}), names["check"], marks)
     groups = _groups(docs, marks, id_col, text_col, salts).withColumnsRenamed(names)
     pair = [names["digest"], names["check"]]
     winners = several.join(settle(groups, "groups"), pair).where(F.col(id_col).eqNullSafe(F.col(names["keep_id"])))

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casegrain.llm.components import connected_components
-from casegrain.llm.text import settle
+from casegrain.llm.exact_duplicates import bitmap, split_marked
+from casegrain.llm.text import free_name, settle
 from casegrain.session import ship_package
 
 #: Fingerprints a bucket may expect before longer stretches are matched, and how many are compared in
@@ -219,11 +220,17 @@ def drop_near_duplicates(docs: DataFrame, shingle: int, radius: int, id_col: str
                          text_col: str = "text") -> DataFrame:
     """``docs`` with one document left of each group, the one with the smallest id.
 
-    Rows without an id cannot be told apart and all stay. Of rows that repeat id and text, one stays.
+    Rows without an id cannot be told apart and all stay. Of rows that repeat id and text, one stays. Documents
+    that stay for certain are told by a bitmap of the other ids, so only the texts of the others are shuffled.
     """
-    groups = near_duplicate_groups(docs, shingle, radius, id_col, text_col)
-    kept = settle(groups.where("id = component_id").groupBy("id").agg((F.count("*") > 1).alias("again"))
-                  .withColumnRenamed("id", id_col), "kept-documents")
-    one = lambda again: docs.join(kept.where(F.col("again") == again).select(id_col), id_col, "left_semi")
-    return (one(False).unionByName(one(True).dropDuplicates([id_col, text_col]))
-            .unionByName(docs.where(F.col(id_col).isNull())))
+    groups = near_duplicate_groups(docs, shingle, radius, id_col, text_col).where("id IS NOT NULL")
+    ids = groups.groupBy("id").agg(F.count("*").alias("rows"), F.count_if(F.col("id") == F.col("component_id")).alias("own"))
+    doubtful = settle(ids.where("rows > 1 OR own = 0"), "doubtful-documents")
+    marks = settle(bitmap(doubtful.select(F.xxhash64("id").alias("check"))), "doubtful-marks")
+    check = free_name(docs, "check")
+    certain, marked = split_marked(docs.withColumn(check, F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col))), check, marks)
+    # An id that is marked by chance isn't among the doubtful ones.
+    left = marked.join(doubtful.where("own <> 1").select(F.col("id").alias(id_col)), id_col, "left_anti")
+    again = marked.join(doubtful.where("own > 1").select(F.col("id").alias(id_col)), id_col, "left_semi")
+    return (certain.select(*docs.columns).unionByName(left.select(*docs.columns))
+            .unionByName(again.select(*docs.columns).dropDuplicates([id_col, text_col])))

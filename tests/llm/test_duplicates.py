@@ -112,6 +112,20 @@ def test_one_of_each_near_duplicate_group_stays(spark):
     assert sorted(r.component_id for r in kept.collect()) == [2, 3, 4, 5]
 
 
+def test_texts_without_near_copies_are_not_shuffled(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        rows = [(k, f"text {k % 90} has these words {k % 90 * 7} and {k % 90 * 13} more") for k in range(100)]
+        kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 0)
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(90))
+        certain = kept._jdf.queryExecution().sparkPlan().children().head().toString()
+        assert "BroadcastHashJoin" in certain and "SortMergeJoin" not in certain
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert exact_duplicates.drop_duplicates(none).count() == 0
