@@ -66,6 +66,35 @@ def test_models_are_fitted_in_groups_of_bounded_samples(spark, monkeypatch):
     assert all(grouped[k] == pytest.approx(at_once[k], abs=1e-9) for k in grouped)
 
 
+@pytest.mark.parametrize("apart", [None, ("case_id", "model_key"), ("fold", "fold_out")])
+def test_models_that_share_rows_equal_those_fitted_apart(spark, monkeypatch, apart):
+    """Each row is sent once to a team of models, also where cases repeat; a model that needs more than its team has is fitted apart."""
+    names = scoring.FEATURES
+    train = spark.range(900).selectExpr("id - id % 9 div 8 case_id", "cast(id % 25 = 0 as long) target", "cast(id % 4 as int) fold",
+                                        "if(id % 3 = 0, 255L, 4095L) mask", *(f"cast(pmod(hash(id, {i}), 100) as double) / 100 {n}" for i, n in enumerate(names)))
+    fitted = spark.range(12).selectExpr("id * 5 model_key", "shiftleft(3L, cast(id as int)) & 4095L pattern_mask", "cast(id % 4 as int) fold_out")
+    member = F.expr("mask & pattern_mask = pattern_mask") & (F.col(apart[0]) != F.col(apart[1]) if apart else F.lit(True))
+    fitted = fitted.join(train.select("case_id", "target", "mask", "fold"), member).groupBy("model_key", "pattern_mask", "fold_out").agg(
+        F.count_if(F.col("target") == 1).alias("covering_positives"), F.count_if(F.col("target") == 0).alias("covering_negatives"))
+    found = lambda: {m.model_key: [m.intercept, *m.weights] for m in scoring.fit_models(train, fitted, apart).collect()}
+    alone, sent, fit = found(), [], pattern_logistic.fit_shared
+
+    def counted(rows, *args):
+        sent.append(rows.count())
+        return fit(rows, *args)
+
+    monkeypatch.setattr(pattern_logistic, "fit_shared", counted)
+    monkeypatch.setattr(scoring, "SHARED_FROM_ROWS", 0)
+    monkeypatch.setattr(pattern_logistic, "TASKS_PER_CORE", 1)
+    monkeypatch.setattr(scoring, "SPARE_ROWS", 0)
+    monkeypatch.setattr(scoring, "SPARE_DEVIATIONS", 0)
+    shared = found()
+    samples = fitted.agg(F.sum(F.col("covering_positives") + scoring.sample_size())).first()[0]
+    assert 0 < sum(sent) < samples
+    assert set(shared) == set(alone) and len(shared) == 12
+    assert all(shared[k] == pytest.approx(alone[k], abs=1e-7) for k in shared)
+
+
 def test_self_evaluation_laws(spark):
     train = model_rows(spark, tables_dir("sf0.01"))
     scores, routes = scoring.self_evaluation_scores(train)
