@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,8 +32,12 @@ BOUND_ROWS = 1 << 17
 #: Trees that are grown together draw this many bytes of cells, or make up at least ``LEAST_TREES``.
 GROUP_BYTES = 1 << 28
 LEAST_TREES = 16
+#: Groups of trees that are grown at the same time, so that cores don't wait for the last node of a group.
+GROUPS_AT_ONCE = 2
 #: Nodes of one tree whose counts are held at the same time.
 NODES_AT_ONCE = 1024
+#: Cells that are looked at together; what is made from them fits a core's cache.
+SLICE_CELLS = 1 << 14
 #: What the leaves below a node predict, as a sum.
 ZERO, ONE = 1, 2
 COUNTS_SCHEMA = "tree int, node int, counts binary"
@@ -94,15 +100,26 @@ def tried_features(seed: int, tree: int, nodes: np.ndarray, size: int) -> np.nda
     return tried
 
 
+def picked(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values`` at ``places``, which are known to exist: not checking them takes half the time."""
+    return values.take(places, mode="clip")
+
+
 def class_counts(cells: np.ndarray, positive: np.ndarray, drawn: np.ndarray, at: np.ndarray,
                  tried: np.ndarray, bins: int) -> np.ndarray:
-    """Drawn rows and positive ones by (node, tried feature, bin); ``at`` is each cell's place in ``tried``."""
-    nodes, features = tried.shape
-    counts = np.empty((2, nodes, features, bins))
-    for j in range(features):
-        where = at * bins + cells[np.arange(len(cells)), tried[at, j]]
-        counts[0, :, j] = np.bincount(where, drawn, nodes * bins).reshape(nodes, bins)
-        counts[1, :, j] = np.bincount(where[positive], drawn[positive], nodes * bins).reshape(nodes, bins)
+    """Drawn rows and positive ones by (node, tried feature, bin); ``at`` is each cell's place in ``tried``, in order."""
+    (nodes, features), width = tried.shape, cells.shape[1]
+    counts, starts = np.zeros((2, nodes, features, bins)), np.arange(0, SLICE_CELLS * width, width)
+    for first in range(0, len(cells), SLICE_CELLS):
+        part = slice(first, first + SLICE_CELLS)
+        values, here, rows = cells[part].reshape(-1), at[part].astype(np.int64), drawn[part]
+        low, high = here[0], here[-1] + 1
+        ones = np.flatnonzero(positive[part])
+        positive_rows, base = rows[ones], (here - low) * bins
+        for j in range(features):
+            where = base + picked(values, starts[:len(here)] + picked(tried[:, j], here))
+            counts[0, low:high, j] += np.bincount(where, rows, (high - low) * bins).reshape(-1, bins)
+            counts[1, low:high, j] += np.bincount(where[ones], positive_rows, (high - low) * bins).reshape(-1, bins)
     return counts
 
 
@@ -132,6 +149,18 @@ def majority(counts: np.ndarray) -> np.ndarray:
     return np.where(2 * counts[1] > counts[0], ONE, ZERO)
 
 
+def next_places(cells: np.ndarray, at: np.ndarray, split: dict[str, np.ndarray], place: np.ndarray) -> np.ndarray:
+    """Each cell's place among the nodes of the next level; ``place`` has those of the two sides of each split."""
+    width, found = cells.shape[1], np.empty_like(at)
+    starts = np.arange(0, SLICE_CELLS * width, width)
+    for first in range(0, len(cells), SLICE_CELLS):
+        part = slice(first, first + SLICE_CELLS)
+        here = at[part].astype(np.int64)
+        value = picked(cells[part].reshape(-1), starts[:len(here)] + picked(split["feature"], here))
+        found[part] = picked(place.reshape(-1), 2 * here + (value > picked(split["bound"], here)))
+    return found
+
+
 def grow(cells: np.ndarray, positive: np.ndarray, drawn: np.ndarray, tree: int, node: int,
          depth: int, bins: int, seed: int) -> tuple[int, np.ndarray]:
     """What the leaves below ``node`` predict, and each feature's total gain there.
@@ -139,26 +168,29 @@ def grow(cells: np.ndarray, positive: np.ndarray, drawn: np.ndarray, tree: int,
     Nodes are numbered from 1; those below node i are 2 i and 2 i + 1. As in MLlib, splits whose leaves
     all predict the same are taken back.
     """
-    nodes, at, levels = np.array([node]), np.zeros(len(cells), np.int64), []
+    size = cells.shape[1]
+    # Cells of whole 8 bytes are moved as numbers. There are too few nodes to exceed 16 bits, which sort fastest.
+    cells, drawn = np.pad(cells, ((0, 0), (0, -size % 8))), drawn.astype(float)
+    nodes, at, levels = np.array([node]), np.zeros(len(cells), np.uint16), []
     while len(nodes):
-        tried = tried_features(seed, tree, nodes, cells.shape[1])
+        tried = tried_features(seed, tree, nodes, size)
         parts = []
         for first in range(0, len(nodes), NODES_AT_ONCE):
             part = slice(*np.searchsorted(at, (first, first + NODES_AT_ONCE)))
             some = tried[first:first + NODES_AT_ONCE]
-            parts.append(best_splits(class_counts(cells[part], positive[part], drawn[part], at[part] - first, some, bins), some))
+            parts.append(best_splits(class_counts(cells[part], positive[part], drawn[part], at[part] - np.uint16(first), some, bins), some))
         split = {k: np.concatenate([p[k] for p in parts], axis=1 if k in ("sides", "whole") else 0) for k in parts[0]}
         sides = split["sides"]
         mixed = (sides[1] > 0) & (sides[1] < sides[0])
         deeper = mixed & (split["gain"] > 0)[:, None] & (int(nodes[0]).bit_length() < depth)
         levels.append((split, deeper))
-        place = np.where(deeper, np.cumsum(deeper).reshape(deeper.shape) - 1, -1)
-        at = place[at, (cells[np.arange(len(cells)), split["feature"][at]] > split["bound"][at]).astype(int)]
-        # Cells stay in order of their nodes; there are too few nodes to exceed 16 bits, which sort fastest.
-        kept = np.argsort(at.astype(np.uint16), kind="stable")[:np.count_nonzero(at >= 0)]
-        cells, positive, drawn, at = cells[kept], positive[kept], drawn[kept], at[kept]
         nodes = (2 * nodes[:, None] + [0, 1])[deeper]
-    gains, below = np.zeros(cells.shape[1]), np.empty(0, int)
+        at = next_places(cells, at, split, np.where(deeper, np.cumsum(deeper).reshape(deeper.shape) - 1, len(nodes)))
+        # Cells stay in order of their nodes.
+        kept = np.argsort(at, kind="stable")[:np.count_nonzero(at < len(nodes))]
+        cells = cells.view(np.uint64).take(kept, axis=0, mode="clip").view(np.uint8)
+        positive, drawn, at = picked(positive, kept), picked(drawn, kept), picked(at, kept)
+    gains, below = np.zeros(size), np.empty(0, int)
     for split, deeper in reversed(levels):
         leaves = majority(split["sides"])
         leaves[deeper] = below
@@ -177,12 +209,12 @@ def _draws(trees: range, splits: Splits, size: int, seed: int) -> Callable:
         positive, rows = np.frombuffer(positive, bool), np.frombuffer(rows, np.int64)
         for tree in trees:
             drawn = np.random.default_rng([seed, tree, block]).poisson(rows)
-            taken = drawn > 0
-            x, nodes = cells[taken], np.ones(int(taken.sum()), np.int64)
+            taken = np.flatnonzero(drawn)
+            x, nodes = cells.take(taken, axis=0, mode="clip"), np.ones(len(taken), np.int64)
             for node, (feature, bound) in sorted(splits.get(tree, {}).items()):
                 here = np.flatnonzero(nodes == node)
                 nodes[here] = 2 * node + (x[here, feature] > bound)
-            yield tree, x, positive[taken], drawn[taken], nodes
+            yield tree, x, picked(positive, taken), picked(drawn, taken), nodes
     return draw
 
 
@@ -197,8 +229,8 @@ def _count_large(draw: Callable, large: dict[int, list[int]], bins: int, size: i
         for block in _blocks(batches):
             for tree, cells, positive, drawn, nodes in draw(*block):
                 for node in large.get(tree, ()):
-                    here = nodes == node
-                    at, tried = np.zeros(int(here.sum()), np.int64), tried_features(seed, tree, np.array([node]), size)
+                    here = np.flatnonzero(nodes == node)
+                    at, tried = np.zeros(len(here), np.int64), tried_features(seed, tree, np.array([node]), size)
                     rows = class_counts(cells[here], positive[here], drawn[here], at, tried, bins)
                     # The number of cells on each side tells whether a task can take it.
                     number = class_counts(cells[here], positive[here], np.ones(len(at)), at, tried, bins)[:1]
@@ -217,8 +249,8 @@ def _send_small(draw: Callable, small: dict[int, set[int]]):
             out = []
             for tree, cells, positive, drawn, nodes in draw(*block):
                 for node in small.get(tree, ()):
-                    here = nodes == node
-                    if here.any():
+                    here = np.flatnonzero(nodes == node)
+                    if len(here):
                         out.append((tree, node, cells[here].tobytes(), positive[here].tobytes(), drawn[here].astype(np.int32).tobytes()))
             yield pd.DataFrame(out, columns=["tree", "node", "cells", "positive", "drawn"])
     return run
@@ -254,9 +286,10 @@ def importances(rows: DataFrame, features: list[str], label: str, key: str, tree
             .applyInPandas(_block, "block int, cells binary, positive binary, rows binary").checkpoint(eager=True)
         at_once = max(LEAST_TREES, GROUP_BYTES // max(1, total * (size + 5)))
         sums = np.zeros(size)
-        for first in range(0, trees, at_once):
-            group = range(first, min(trees, first + at_once))
-            for gains in _grow_trees(blocks, group, total, size, depth, bins, seed, node_cells):
+        groups = [range(first, min(trees, first + at_once)) for first in range(0, trees, at_once)]
+        with ThreadPoolExecutor(max_workers=GROUPS_AT_ONCE) as pool:
+            grown = pool.map(lambda group: _grow_trees(blocks, group, total, size, depth, bins, seed, node_cells), groups)
+            for gains in chain.from_iterable(grown):
                 sums += gains / (gains.sum() or 1.0)
     return (sums / (sums.sum() or 1.0)).tolist()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -150,6 +152,31 @@ def test_forest_is_the_same_wherever_its_nodes_are_grown(spark):
     assert forest.importances(rows.limit(0), names, "target", "case_id", 2, 15, 128, 10) == [0, 0, 0]
 
 
+def test_forest_grows_groups_of_trees_at_the_same_time(spark, monkeypatch):
+    together = threading.Barrier(2, timeout=60)
+
+    def grown(blocks, trees, *rest):
+        together.wait()
+        return [np.ones(1)] * len(trees)
+
+    monkeypatch.setattr(forest, "LEAST_TREES", 1)
+    monkeypatch.setattr(forest, "GROUP_BYTES", 1)
+    monkeypatch.setattr(forest, "_grow_trees", grown)
+    rows = spark.createDataFrame([(1, 0.5, 0), (2, 1.5, 1)], "case_id long, x double, target int")
+    assert forest.importances(rows, ["x"], "target", "case_id", 2, 15, 128, 10) == [1]
+
+
+def test_class_counts_add_up_over_slices_of_cells():
+    rng = np.random.default_rng(2)
+    number = 2 * forest.SLICE_CELLS + 5
+    cells, positive, drawn = rng.integers(0, 4, (number, 3)).astype(np.uint8), rng.random(number) < 0.3, rng.integers(1, 4, number)
+    at, tried = np.sort(rng.integers(0, 2, number)), np.array([[0, 2], [1, 0]])
+    counts = forest.class_counts(cells, positive, drawn, at, tried, 4)
+    for node, feature, value in np.ndindex(2, 2, 4):
+        here = (at == node) & (cells[:, tried[node, feature]] == value)
+        assert counts[:, node, feature, value].tolist() == [drawn[here].sum(), drawn[here & positive].sum()]
+
+
 def test_forest_splits_by_the_largest_fall_of_impurity():
     # Rows by bin are 2, 2, 4; of these 0, 1, 4 are positive.
     cells = np.array([0, 0, 1, 1, 2, 2, 2, 2], np.uint8)[:, None]
